@@ -22,7 +22,7 @@ def worker_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORKER_TABLE_SQL = """
-SELECT name, arg_max(age, change_id) AS age FROM worker_changes GROUP BY name
+SELECT name, age FROM worker_changes QUALIFY row_number() OVER (PARTITION BY name ORDER BY change_id DESC) = 1
 """
 
 
