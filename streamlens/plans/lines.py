@@ -130,3 +130,6 @@ k AS (SELECT *, row_number() OVER (PARTITION BY id, e ORDER BY temp DESC, line_n
 SELECT id, make_timestamp((e - 5) * 1000000) AS window_start, make_timestamp(e * 1000000) AS window_end,
        ts, temp, line_no FROM k WHERE rn = 1
 """)
+
+
+REJECTED_LINES_SQL = "WITH " + _PARSED_CTE + "SELECT line_no, line, reason FROM g WHERE reason <> 'ok'"

@@ -88,3 +88,6 @@ SELECT make_timestamp((ts - ts % 600) * 1000000) AS window_start, count(*) AS n_
        round(avg(d) FILTER (WHERE d < 900), 4) AS avg_delay_s
 FROM c GROUP BY ts - ts % 600
 """
+
+
+TIMEOUT_SIDE_OUTPUT_SQL = "SELECT * FROM (" + ORDER_TIMEOUTS_SQL + ") t WHERE info = 'time out'"
