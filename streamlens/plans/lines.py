@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.lines import parse_lines
 from streamlens.functions.timewin import bucket_start
 from streamlens.operators import lateness, readings, routing, windows
+from streamlens.sources import kafka
 from streamlens.sources.tables import read_table
 
 # The parse rule in SQL, shared by the reference queries below: fields after
@@ -88,8 +89,9 @@ HOT_LINES_CSV_TABLE_SQL = "WITH " + _PARSED_CTE + "SELECT id, ts, temp FROM g WH
 
 def kafka_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines as topic messages (offset = line number) decoded into ``offset, id, ts, temp``."""
-    good = _parsed(spark, data_dir).where(F.col("valid"))
-    return good.select(F.col("line_no").alias("offset"), "id", "ts", "temp")
+    topic = read_table(spark, data_dir, "reading_lines", ["line_no", "line"]).select(
+        F.col("line_no").alias("offset"), F.col("line").cast("binary").alias("value"))
+    return kafka.decode_csv_values(topic)
 
 
 KAFKA_CSV_MESSAGES_SQL = ("WITH " + _PARSED_CTE +

@@ -13,6 +13,9 @@ the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +23,9 @@ from streamlens.functions.numeric import rounded_mean, rounded_ratio
 from streamlens.functions.timewin import bucket_start, seconds
 from streamlens.operators import alarms, lateness, readings, routing, sketches, windows
 from streamlens.operators import sequence as seq_ops
-from streamlens.sources.tables import read_table
+from streamlens.session import checkpoint_dir
+from streamlens.sources.tables import read_table, stream_table
+from streamlens.streaming import live
 
 HOT_SENSOR = "trn-000042"
 COLS = ["id", "ts", "temp", "seq"]
@@ -483,3 +488,22 @@ FROM k WHERE rn = 1
 CUSTOM_WATERMARK_MAX_SQL = _kept_sql(2, "(wm IS NULL OR e > wm)")
 ASCENDING_WATERMARK_MAX_SQL = _kept_sql(0, "(wm IS NULL OR e > wm)")
 LATE_DATA_WINDOW_MAX_SQL = _kept_sql(2, "(wm IS NULL OR wm < e + 60)")
+
+
+def sensor_watch_job(spark: SparkSession, data_dir: str, threshold: float = 10.0, silence_s: int = 60,
+                     delay: str = "2 seconds") -> DataFrame:
+    """Per-sensor user logic run live over the readings stream.
+
+    A stateful processor keeps each sensor's last reading, passes readings on
+    the ``main`` route, raises ``alarm`` rows on jumps and ``silent`` rows when
+    an event-time timer finds no reading for ``silence_s``.  The stream drains
+    what the table holds into a Parquet sink under the checkpoint folder, and
+    the sink's content is returned.
+    """
+    live.use_rocksdb_state(spark)
+    base = os.path.join(checkpoint_dir(spark) or ".", f"sensor-watch-{uuid.uuid4().hex}")
+    stream = stream_table(spark, data_dir, "train_readings", ["id", "ts", "temp", "seq"])
+    query = live.run_to_parquet(live.sensor_watch(stream, threshold, silence_s, delay),
+                                os.path.join(base, "out"), os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(base, "out"))

@@ -28,3 +28,29 @@ def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> Non
     """Expose tables as temporary views under their own names, for SQL jobs."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read table ``name`` as a stream: its file in ``data_dir`` and any that later match it.
+
+    The folder is watched with a file-name filter, so sibling tables are not
+    read; the schema is taken from the table itself, never inferred per batch.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if _is_directory(spark, path):
+        stream = spark.readStream.schema(schema).parquet(path)
+    else:
+        stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+                  .parquet(data_dir))
+    if columns:
+        stream = stream.select(*columns)
+    return stream
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
