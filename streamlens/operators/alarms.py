@@ -33,9 +33,8 @@ def jump_alarms(readings: DataFrame, threshold: float = 10.0, key: str = "id",
 
 def with_previous_temp(readings: DataFrame, key: str = "id", width: int | None = None) -> DataFrame:
     """Add ``prev_temp``, the temperature of the sensor's preceding reading."""
-    width = width or seq_ops.chunk_width(readings, [key], "ts")
-    chunked = seq_ops.with_chunk(readings, "ts", width)
-    return seq_ops.prev_value(chunked, [key], ORDER, "__chunk", "temp", "prev_temp").drop("__chunk")
+    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width)
+    return seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "prev_temp").drop("__chunk")
 
 
 def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
@@ -59,14 +58,13 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
 
     Columns: id, run_start, deadline, count.
     """
-    width = width or seq_ops.chunk_width(readings, [key], "ts")
-    chunked = seq_ops.with_chunk(readings, "ts", width)
-    prev = seq_ops.prev_value(chunked, [key], ORDER, "__chunk", "temp", "__prev_temp")
+    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width)
+    prev = seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "__prev_temp")
     starts = prev.withColumn(
         "__seg_mark", F.when(F.col("__prev_temp").isNull() | (F.col("temp") <= F.col("__prev_temp")),
                              F.col("seq")))
-    seg = seq_ops.last_nonnull(starts, [key], ORDER, "__chunk", "__seg_mark", "segment")
-    seg = seq_ops.last_nonnull(seg, [key], ORDER, "__chunk", "__seg_mark", "__prev_segment", inclusive=False)
+    seg = seq_ops.last_nonnull(starts, [key], ORDER, chunk, "__seg_mark", "segment")
+    seg = seq_ops.last_nonnull(seg, [key], ORDER, chunk, "__seg_mark", "__prev_segment", inclusive=False)
     # The reading that breaks a segment tells when the segment's last run ended.
     closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
         F.col(key), F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
@@ -127,9 +125,8 @@ def retract_max_changelog(readings: DataFrame, key: str = "id", order: str = "se
     retracts the old maximum and adds the new one, both tagged with its
     ``seq``.  Columns: id, seq, is_add, max_temp.
     """
-    width = width or seq_ops.chunk_width(readings, [key], order)
-    chunked = seq_ops.with_chunk(readings, order, width)
-    marked = seq_ops.running(chunked, [key], [order], "__chunk", "temp", "max", "__prev_max", inclusive=False)
+    chunked, chunk = seq_ops.chunked(readings, [key], order, width)
+    marked = seq_ops.running(chunked, [key], [order], chunk, "temp", "max", "__prev_max", inclusive=False)
     changes = marked.where(F.col("__prev_max").isNull() | (F.col("temp") > F.col("__prev_max")))
     entries = F.when(
         F.col("__prev_max").isNull(), F.array(F.struct(F.lit(True).alias("is_add"), F.col("temp").alias("max_temp")))

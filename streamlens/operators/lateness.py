@@ -35,16 +35,16 @@ MAX_BUCKETS = 1 << 16
 
 
 def running_watermark(df: DataFrame, arrival: str, event_time: str, delay_s: int,
-                      out: str = "wm", target_rows: int = seq_ops.DEFAULT_TARGET_ROWS,
+                      out: str = "wm", target_rows: int | None = None,
                       max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Add ``out``: max ``event_time`` over rows with a smaller ``arrival``, minus ``delay_s``.
 
     ``arrival`` must be unique per row (deduplicate deliveries first).  The
     first row gets null.
     """
-    width = seq_ops.chunk_width(df, [], arrival, target_rows=target_rows, max_chunks=max_buckets)
-    bucketed = seq_ops.with_chunk(df, arrival, width, "__bucket")
-    marked = seq_ops.running(bucketed, [], [arrival], "__bucket", event_time, "max", "__seen",
+    bucketed, bucket = seq_ops.chunked(df, [], arrival, target_rows=target_rows, max_chunks=max_buckets,
+                                       name="__bucket")
+    marked = seq_ops.running(bucketed, [], [arrival], bucket, event_time, "max", "__seen",
                              inclusive=False, broadcast_carry=True)
     return marked.withColumn(out, (F.col("__seen") - F.lit(delay_s)).cast("bigint")).drop("__seen", "__bucket")
 

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 from streamlens.operators import sequence as seq_ops
 
 
-def _chunked(df: DataFrame, keys: Sequence[str], ts: str, width: int | None) -> DataFrame:
-    width = width or seq_ops.chunk_width(df, keys, ts)
-    return seq_ops.with_chunk(df, ts, width)
+def _chunked(df: DataFrame, keys: Sequence[str], ts: str, width: int | None) -> tuple[DataFrame, str | None]:
+    return seq_ops.chunked(df, keys, ts, width)
 
 
 def consecutive_pairs(events: DataFrame, key: str, ts: str, event_id: str, within_s: int,
@@ -44,8 +43,8 @@ def consecutive_pairs(events: DataFrame, key: str, ts: str, event_id: str, withi
     base = events.withColumn("__q", q)
     if not adjacent:
         base = base.where(F.col("__q"))
-    chunked = _chunked(base, [key], ts, width)
-    prev = seq_ops.previous(chunked, [key], [ts, event_id], "__chunk", [ts, event_id, "__q"], 1, "__p")
+    chunked, chunk = _chunked(base, [key], ts, width)
+    prev = seq_ops.previous(chunked, [key], [ts, event_id], chunk, [ts, event_id, "__q"], 1, "__p")
     p = F.get(F.col("__p"), 0)
     pairs = prev.where(p.isNotNull() & F.col("__q") & p["__q"] & (F.col(ts) - p[ts] < F.lit(within_s)))
     return pairs.select(
@@ -65,9 +64,11 @@ def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: i
     last_ts, n_events.
     """
     base = events.where(F.coalesce(qualifies, F.lit(False))).select(key, ts, event_id)
-    width = width or seq_ops.chunk_width(base, [key], ts)
-    chunked = seq_ops.with_chunk(base, ts, width)
-    ordered = seq_ops.running(chunked, [key], [ts, event_id], "__chunk", F.lit(1), "count", "ord").drop("__chunk")
+    if width is None:
+        width = seq_ops.chunk_width(base, [key], ts, seq_ops.target_rows_for(base), single_ok=True)
+    chunk = "__chunk" if width else None
+    chunked = seq_ops.with_chunk(base, ts, width) if width else base
+    ordered = seq_ops.running(chunked, [key], [ts, event_id], chunk, F.lit(1), "count", "ord").drop("__chunk")
     # Probe rows sort after every event at the same second, so the fill below
     # gives, for each probe, the ordinal of the last event at or before it.
     reach_t = F.col(ts) + F.lit(within_s - 1)
@@ -77,8 +78,9 @@ def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: i
     probes = ordered.select(key, reach_t.alias("__t"), F.lit(1).alias("__kind"),
                             F.col(event_id).alias("__id"), F.lit(None).cast("bigint").alias("__ord"),
                             F.col("ord").alias("__from"))
-    merged = seq_ops.with_chunk(events_side.unionByName(probes), "__t", width)
-    filled = seq_ops.last_nonnull(merged, [key], ["__t", "__kind", "__id"], "__chunk", "__ord", "__reach")
+    merged = events_side.unionByName(probes)
+    merged = seq_ops.with_chunk(merged, "__t", width) if width else merged
+    filled = seq_ops.last_nonnull(merged, [key], ["__t", "__kind", "__id"], chunk, "__ord", "__reach")
     reach = filled.where(F.col("__kind") == 1).select(key, F.col("__from").alias("ord"), "__reach")
     starts = ordered.join(reach, [key, "ord"]).select(
         key, F.col("ord").alias("first_ord"), F.col(event_id).alias(f"first_{event_id}"),
@@ -100,9 +102,9 @@ def followed_by(events: DataFrame, key: str, ts: str, event_id: str, is_start: C
     """
     marked = events.withColumn("__start", F.coalesce(is_start, F.lit(False))).withColumn(
         "__end", F.coalesce(is_end, F.lit(False))).where(F.col("__start") | F.col("__end"))
-    chunked = _chunked(marked, [key], ts, width)
+    chunked, chunk = _chunked(marked, [key], ts, width)
     end_mark = F.when(F.col("__end"), F.struct(F.col(ts).alias("t"), F.col(event_id).alias("i")))
-    nxt = seq_ops.last_nonnull(chunked, [key], [ts, event_id], "__chunk", end_mark, "__next",
+    nxt = seq_ops.last_nonnull(chunked, [key], [ts, event_id], chunk, end_mark, "__next",
                                inclusive=False, reverse=True)
     starts = nxt.where(F.col("__start"))
     matched = F.col("__next").isNotNull() & (F.col("__next.t") - F.col(ts) < F.lit(within_s))

@@ -15,8 +15,12 @@ across chunks by a window over that table and joined back on
 ``(key, chunk)``.  The data side of that join is already partitioned by
 ``(key, chunk)``, so only the small table moves.
 
-``chunk_width`` picks a width from the data so that the heaviest key's
-chunks hold about ``target_rows`` rows each.
+``chunked`` picks a width from the data so that the heaviest key's chunks
+hold about ``target_rows`` rows each.  When even the heaviest key has no more
+than ``target_rows`` rows, a plain window per key is already bounded and the
+scans skip the chunk machinery (``chunk=None``), saving its shuffles.  The
+target comes from the session setting ``spark.streamlens.scan.targetRows``
+when it is set.
 """
 
 from __future__ import annotations
@@ -40,13 +44,42 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+TARGET_ROWS_SETTING = "spark.streamlens.scan.targetRows"
+
+
+def target_rows_for(df: DataFrame, target_rows: int | None = None) -> int:
+    """``target_rows`` if given, else the session setting, else the default."""
+    if target_rows:
+        return target_rows
+    configured = df.sparkSession.conf.get(TARGET_ROWS_SETTING, None)
+    return int(configured) if configured else DEFAULT_TARGET_ROWS
+
+
+def chunked(df: DataFrame, keys: Sequence[str], basis: str, width: int | None = None,
+            target_rows: int | None = None, max_chunks: int = DEFAULT_MAX_CHUNKS,
+            name: str = "__chunk") -> tuple[DataFrame, str | None]:
+    """``df`` with a chunk column, and its name; or ``df`` and ``None`` when no chunking is needed.
+
+    With ``width`` given, chunks of that width are always used.  Otherwise one
+    small aggregate measures the heaviest key: if it holds at most
+    ``target_rows`` rows, plain per-key windows are bounded and no chunk column
+    is added.
+    """
+    if width is None:
+        width = chunk_width(df, keys, basis, target_rows_for(df, target_rows), max_chunks, single_ok=True)
+    if width is None:
+        return df, None
+    return with_chunk(df, basis, width, name), name
+
+
 def chunk_width(df: DataFrame, keys: Sequence[str], basis: str,
                 target_rows: int = DEFAULT_TARGET_ROWS,
-                max_chunks: int = DEFAULT_MAX_CHUNKS) -> int:
+                max_chunks: int = DEFAULT_MAX_CHUNKS, single_ok: bool = False) -> int | None:
     """A power-of-two chunk width over ``basis`` for the heaviest key.
 
     Runs one small aggregate: the row count of each key and the global span
-    of ``basis``.  Only four numbers reach the driver.
+    of ``basis``.  Only three numbers reach the driver.  With ``single_ok``,
+    returns ``None`` when the heaviest key fits in ``target_rows``.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                     F.min(basis).alias("lo"), F.max(basis).alias("hi"))
@@ -56,6 +89,8 @@ def chunk_width(df: DataFrame, keys: Sequence[str], basis: str,
         return 1
     span = int(row["hi"]) - int(row["lo"]) + 1
     heaviest = int(row["n"])
+    if single_ok and heaviest <= target_rows:
+        return None
     width = max(1, math.ceil(span * target_rows / max(heaviest, 1)),
                 math.ceil(span / max_chunks))
     return 1 << max(0, math.ceil(math.log2(width)))
@@ -71,7 +106,7 @@ def _order(order: Sequence[str | Column], reverse: bool) -> list[Column]:
     return [c.desc() for c in cols] if reverse else [c.asc() for c in cols]
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str,
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str | None,
             value: str | Column, how: str, out: str, inclusive: bool = True,
             reverse: bool = False, broadcast_carry: bool = False) -> DataFrame:
     """Running ``sum``, ``count``, ``max`` or ``min`` of ``value`` per key.
@@ -79,12 +114,17 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     ``inclusive=False`` gives the aggregate over the rows strictly before each
     row (null, or 0 for ``count``, when there are none).
     """
-    part = [*keys, chunk]
+    part = [*keys, chunk] if chunk else [*keys]
     val = F.col(value) if isinstance(value, str) else value
     local_fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[how]
     carry_fn = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[how]
     w = Window.partitionBy(*part).orderBy(*_order(order, reverse))
     last = 0 if inclusive else -1
+    if not chunk:
+        plain = local_fn(val).over(w.rowsBetween(UNBOUNDED, last))
+        if how == "count":
+            plain = plain.cast("bigint")
+        return df.withColumn(out, plain)
     local = (
         df.withColumn("__loc", local_fn(val).over(w.rowsBetween(UNBOUNDED, last)))
         .withColumn("__all", local_fn(val).over(Window.partitionBy(*part)))
@@ -108,7 +148,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     return joined.withColumn(out, combined).drop("__loc", "__all", "__carry")
 
 
-def last_nonnull(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str,
+def last_nonnull(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str | None,
                  value: str | Column, out: str, inclusive: bool = True,
                  reverse: bool = False) -> DataFrame:
     """The latest non-null ``value`` at or before each row (forward fill).
@@ -116,9 +156,11 @@ def last_nonnull(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     With ``reverse=True`` it is the earliest non-null value at or after each
     row, which finds "the next row that ..." when ``value`` is a marker.
     """
-    part = [*keys, chunk]
+    part = [*keys, chunk] if chunk else [*keys]
     val = F.col(value) if isinstance(value, str) else value
     w = Window.partitionBy(*part).orderBy(*_order(order, reverse))
+    if not chunk:
+        return df.withColumn(out, F.last(val, ignorenulls=True).over(w.rowsBetween(UNBOUNDED, 0 if inclusive else -1)))
     local = (
         df.withColumn("__loc", F.last(val, ignorenulls=True).over(
             w.rowsBetween(UNBOUNDED, 0 if inclusive else -1)))
@@ -138,7 +180,7 @@ def last_nonnull(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
         "__loc", "__rn", "__cnt", "__carry")
 
 
-def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str,
+def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str | None,
              values: Sequence[str], n: int, out: str) -> DataFrame:
     """``out`` holds up to ``n`` preceding rows of the key, oldest first.
 
@@ -146,9 +188,11 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     takes the missing rows from the tail of the key's previous non-empty
     chunk.
     """
-    part = [*keys, chunk]
+    part = [*keys, chunk] if chunk else [*keys]
     elem = F.struct(*[F.col(v) for v in values])
     w = Window.partitionBy(*part).orderBy(*_order(order, False))
+    if not chunk:
+        return df.withColumn(out, F.collect_list(elem).over(w.rowsBetween(-n, -1)))
     local = (
         df.withColumn("__lp", F.collect_list(elem).over(w.rowsBetween(-n, -1)))
         .withColumn("__rn", F.row_number().over(w))
@@ -176,7 +220,7 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return joined.withColumn(out, result).drop("__lp", "__rn", "__cnt", "__t")
 
 
-def prev_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str,
+def prev_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str | None,
                value: str, out: str) -> DataFrame:
     """The value of ``value`` on the key's immediately preceding row, or null."""
     with_prev = previous(df, keys, order, chunk, [value], 1, "__prev1")

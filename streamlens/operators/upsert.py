@@ -43,9 +43,8 @@ def upsert_changelog(changes: DataFrame, key: str, order: str, value: str,
     ``kind`` is ``insert`` when the key had no row, ``unchanged`` when the
     value is the same (two nulls are the same), else ``update``.
     """
-    width = width or seq_ops.chunk_width(changes, [key], order)
-    chunked = seq_ops.with_chunk(changes, order, width)
-    prev = seq_ops.previous(chunked, [key], [order], "__chunk", [value], 1, "__p")
+    chunked, chunk = seq_ops.chunked(changes, [key], order, width)
+    prev = seq_ops.previous(chunked, [key], [order], chunk, [value], 1, "__p")
     had_row = F.size("__p") > 0
     old = F.get(F.col("__p"), 0)[value]
     kind = (F.when(~had_row, F.lit("insert"))

@@ -244,9 +244,8 @@ def over_window_sql(spark: SparkSession, data_dir: str, preceding: int = 2) -> D
 
 def _frames(spark: SparkSession, data_dir: str, preceding: int) -> DataFrame:
     df = _usable(spark, data_dir)
-    width = seq_ops.chunk_width(df, ["id"], "ts")
-    chunked = seq_ops.with_chunk(df, "ts", width)
-    prev = seq_ops.previous(chunked, ["id"], ["ts", "seq"], "__chunk", ["temp"], preceding, "__p")
+    chunked, chunk = seq_ops.chunked(df, ["id"], "ts")
+    prev = seq_ops.previous(chunked, ["id"], ["ts", "seq"], chunk, ["temp"], preceding, "__p")
     temps = F.concat(F.transform("__p", lambda x: x["temp"]), F.array(F.col("temp")))
     total = F.aggregate(temps, F.lit(0).cast("decimal(28,6)"), lambda a, x: (a + x.cast("decimal(28,6)")).cast("decimal(28,6)"))
     return prev.select(
