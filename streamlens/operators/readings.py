@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once_per_delivery(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per distinct ``key``.
-
-    Copies are equal in every column, so which copy survives does not matter.
-    The aggregate combines copies on the map side before the shuffle, so a
-    burst of copies of one reading never reaches a single task whole.
+def once_per_delivery(df: DataFrame) -> DataFrame:
+    """One row per delivery id (``seq`` for readings, ``event_seq`` for orders).
+
+    A redelivery repeats every column of the original, its id included, so
+    removing equal rows keeps exactly one row per id.  Grouping on all
+    the (already pruned) columns plans as a hash aggregate that combines copies
+    on the map side before the shuffle, so a burst of copies of one reading
+    never reaches a single task whole; deduplicating on ``key`` alone would
+    carry the other columns through a sort-based aggregate instead.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def has_temp(col: str | Column = "temp") -> Column:
@@ -28,6 +31,6 @@ def has_temp(col: str | Column = "temp") -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def usable_readings(df: DataFrame, key: str = "seq", temp: str = "temp") -> DataFrame:
+def usable_readings(df: DataFrame, temp: str = "temp") -> DataFrame:
     """Distinct deliveries with a usable temperature."""
-    return once_per_delivery(df, key).where(has_temp(temp))
+    return once_per_delivery(df).where(has_temp(temp))

@@ -20,7 +20,7 @@ PAY_WITHIN_S = 900
 
 def _matches(spark: SparkSession, data_dir: str, within_s: int = PAY_WITHIN_S) -> DataFrame:
     events = readings.once_per_delivery(
-        read_table(spark, data_dir, "order_events", ["order_id", "behavior", "ts", "event_seq"]), "event_seq")
+        read_table(spark, data_dir, "order_events", ["order_id", "behavior", "ts", "event_seq"]))
     return patterns.followed_by(events, "order_id", "ts", "event_seq", F.col("behavior") == F.lit("create"),
                                 F.col("behavior") == F.lit("pay"), within_s)
 
