@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.session import checkpoint_dir
+from streamlens.session import require_checkpoint_dir
 
 
 def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
@@ -28,9 +28,7 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     group_size`` where ``group_id`` is the smallest node of the component.
     """
     spark = edges.sparkSession
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before iterating")
-    spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    spark.sparkContext.setCheckpointDir(require_checkpoint_dir(spark))
     pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
     labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):

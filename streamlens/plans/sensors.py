@@ -23,7 +23,7 @@ from streamlens.functions.numeric import rounded_mean, rounded_ratio
 from streamlens.functions.timewin import bucket_start, seconds
 from streamlens.operators import alarms, lateness, readings, routing, sketches, windows
 from streamlens.operators import sequence as seq_ops
-from streamlens.session import checkpoint_dir
+from streamlens.session import require_checkpoint_dir
 from streamlens.sources.tables import read_table, stream_table
 from streamlens.streaming import live
 
@@ -500,7 +500,7 @@ def sensor_watch_job(spark: SparkSession, data_dir: str, threshold: float = 10.0
     the sink's content is returned.
     """
     live.use_rocksdb_state(spark)
-    base = os.path.join(checkpoint_dir(spark) or ".", f"sensor-watch-{uuid.uuid4().hex}")
+    base = os.path.join(require_checkpoint_dir(spark), f"sensor-watch-{uuid.uuid4().hex}")
     stream = stream_table(spark, data_dir, "train_readings", ["id", "ts", "temp", "seq"])
     query = live.run_to_parquet(live.sensor_watch(stream, threshold, silence_s, delay),
                                 os.path.join(base, "out"), os.path.join(base, "checkpoint"))

@@ -52,3 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.sparkContext.getCheckpointDir()
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; jobs that keep state or cut lineage need one."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    return folder
