@@ -101,6 +101,24 @@ def with_chunk(df: DataFrame, basis: str, width: int, name: str = "__chunk") ->
     return df.withColumn(name, F.floor(F.col(basis) / F.lit(width)).cast("bigint"))
 
 
+def _join_on_part(local: DataFrame, small: DataFrame, part: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Left-join ``small`` (one row per ``part``) onto ``local`` with null-safe key equality.
+
+    Null keys form a group of their own in the windows, so they must meet
+    their carry row too.  Null-safe equality also keeps Catalyst from adding
+    not-null filters to one side only, so both sides keep the same subplan
+    and adaptive execution can reuse the shuffled data instead of reading it
+    twice.
+    """
+    renamed = small.select(*[F.col(c).alias(f"__p{i}") for i, c in enumerate(part)],
+                           *[F.col(c) for c in small.columns if c not in part])
+    if broadcast:
+        renamed = F.broadcast(renamed)
+    cond = [local[c].eqNullSafe(renamed[f"__p{i}"]) for i, c in enumerate(part)]
+    joined = local.join(renamed, cond, "left")
+    return joined.drop(*[f"__p{i}" for i in range(len(part))])
+
+
 def _order(order: Sequence[str | Column], reverse: bool) -> list[Column]:
     cols = _cols(order)
     return [c.desc() for c in cols] if reverse else [c.asc() for c in cols]
@@ -133,9 +151,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], c
     chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
     wc = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(UNBOUNDED, -1)
     carry = totals.select(*part, carry_fn("__tot").over(wc).alias("__carry"))
-    if broadcast_carry:
-        carry = F.broadcast(carry)
-    joined = local.join(carry, part, "left")
+    joined = _join_on_part(local, carry, part, broadcast_carry)
     if how in ("sum", "count"):
         combined = F.when(F.col("__carry").isNull(), F.col("__loc")).when(
             F.col("__loc").isNull(), F.col("__carry")).otherwise(F.col("__carry") + F.col("__loc"))
@@ -175,7 +191,7 @@ def last_nonnull(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
     wc = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(UNBOUNDED, -1)
     carry = ends.select(*part, F.last("__end", ignorenulls=True).over(wc).alias("__carry"))
-    joined = local.join(carry, part, "left")
+    joined = _join_on_part(local, carry, part)
     return joined.withColumn(out, F.coalesce(F.col("__loc"), F.col("__carry"))).drop(
         "__loc", "__rn", "__cnt", "__carry")
 
@@ -213,7 +229,7 @@ def previous(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         .where(F.size("__h") > 0)
         .select(*part, F.slice("__h", F.greatest(F.size("__h") - F.lit(n - 1), F.lit(1)), n).alias("__t"))
     )
-    joined = local.join(halo, part, "left")
+    joined = _join_on_part(local, halo, part)
     both = F.when(F.col("__t").isNull(), F.col("__lp")).otherwise(F.concat(F.col("__t"), F.col("__lp")))
     tail_n = F.slice(both, F.greatest(F.size(both) - F.lit(n - 1), F.lit(1)), n)
     result = F.when(F.col("__rn") <= F.lit(n), tail_n).otherwise(F.col("__lp"))

@@ -19,7 +19,7 @@ def random_rows(seed: int, n: int = 400):
     rng = random.Random(seed)
     rows = []
     for i in range(n):
-        key = rng.choice(["hot"] * 6 + ["a", "b", "c"])
+        key = rng.choice(["hot"] * 6 + ["a", "b", "c", None])
         ts = rng.randrange(0, 200)
         val = rng.choice([None, float(rng.randrange(-5, 30))]) if rng.random() < 0.1 else float(rng.randrange(-5, 30))
         rows.append((key, ts, i, val))
@@ -28,7 +28,7 @@ def random_rows(seed: int, n: int = 400):
 
 def brute(rows):
     by_key = {}
-    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+    for r in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):
         by_key.setdefault(r[0], []).append(r)
     out = {}
     for key, rs in by_key.items():
