@@ -506,3 +506,29 @@ def sensor_watch_job(spark: SparkSession, data_dir: str, threshold: float = 10.0
                                 os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(os.path.join(base, "out"))
+
+
+def sensor_silence_gaps(spark: SparkSession, data_dir: str, silence_s: int = 60) -> DataFrame:
+    """Silences per sensor: consecutive usable readings more than ``silence_s`` apart.
+
+    The batch form of the silence alerts the live sensor watch raises with
+    event-time timers.  One row per gap: id, the last reading before it
+    (``silent_from`` epoch seconds, with its seq) and the next reading
+    (``resumed_at``), and the gap length in seconds.
+    """
+    df = _usable(spark, data_dir)
+    chunked, chunk = seq_ops.chunked(df, ["id"], "ts")
+    prev = seq_ops.previous(chunked, ["id"], ["ts", "seq"], chunk, ["ts", "seq"], 1, "__p")
+    p = F.get(F.col("__p"), 0)
+    gaps = prev.where(p.isNotNull() & (F.col("ts") - p["ts"] > F.lit(silence_s)))
+    return gaps.select("id", p["ts"].alias("silent_from"), p["seq"].alias("last_seq"),
+                       F.col("ts").alias("resumed_at"), (F.col("ts") - p["ts"]).alias("gap_s"))
+
+
+SENSOR_SILENCE_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT id, ts, temp, seq FROM train_readings WHERE temp IS NOT NULL AND NOT isnan(temp)),
+p AS (SELECT id, lag(ts) OVER w AS silent_from, lag(seq) OVER w AS last_seq, ts AS resumed_at
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+SELECT id, silent_from, last_seq, resumed_at, resumed_at - silent_from AS gap_s FROM p
+WHERE resumed_at - silent_from > 60
+"""
