@@ -37,8 +37,13 @@ def with_previous_temp(readings: DataFrame, key: str = "id", width: int | None =
     return seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "prev_temp").drop("__chunk")
 
 
+# Rising segments up to this many readings are folded in one task; longer ones
+# are resolved by pointer doubling across tasks.
+FOLD_LIMIT = 100_000
+
+
 def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
-                width: int | None = None) -> DataFrame:
+                width: int | None = None, fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """Runs of strictly rising readings that last a horizon with two or more readings.
 
     Rules, per sensor in ``(ts, seq)`` order: with no open run a reading
@@ -51,10 +56,11 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     Since every reading either extends the run or opens one, the last value of
     a run is always the previous reading's.  So a reading that is not hotter
     than its predecessor always starts a new run, and between such breaks
-    (a strictly rising *segment*) runs only split by deadline.  Segments are
-    found with the chunked scans; the deadline chain inside a segment is a
-    fold over its readings, whose count is bounded by the temperature range
-    over its resolution, since the values strictly rise.
+    (a strictly rising *segment*) runs only split by deadline: each run takes
+    every reading up to its deadline and the next one starts at the first
+    reading after it.  Segments are found with the chunked scans.  A segment
+    of at most ``fold_limit`` readings is folded in one task; a longer one is
+    resolved across tasks by ``_long_segment_runs``.
 
     Columns: id, run_start, deadline, count.
     """
@@ -68,7 +74,24 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     # The reading that breaks a segment tells when the segment's last run ended.
     closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
         F.col(key), F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
-    segments = seg.groupBy(key, "segment").agg(
+    rows = seg.select(key, "segment", "ts", "seq")
+    sizes = rows.groupBy(key, "segment").agg(F.count(F.lit(1)).alias("__n"))
+    sized = rows.join(sizes, [key, "segment"])
+    short = sized.where(F.col("__n") <= F.lit(fold_limit)).drop("__n")
+    long_rows = sized.where(F.col("__n") > F.lit(fold_limit)).drop("__n")
+    runs = _folded_runs(short, key, horizon_s)
+    if sizes.where(F.col("__n") > F.lit(fold_limit)).limit(1).count():
+        runs = runs.unionByName(_long_segment_runs(long_rows, key, horizon_s, width))
+    runs = runs.join(closers, [key, "segment"], "left")
+    deadline = F.col("start") + F.lit(horizon_s)
+    fires = F.col("closed") | F.col("next_ts").isNull() | (F.col("next_ts") > deadline)
+    return runs.where((F.col("cnt") >= 2) & fires).select(
+        F.col(key), F.col("start").alias("run_start"), deadline.alias("deadline"), F.col("cnt").alias("count"))
+
+
+def _folded_runs(rows: DataFrame, key: str, horizon_s: int) -> DataFrame:
+    """Runs of each (bounded) segment by folding its readings in time order."""
+    segments = rows.groupBy(key, "segment").agg(
         F.array_sort(F.collect_list(F.struct(F.col("ts"), F.col("seq")))).alias("rows"))
     fold_init = F.struct(F.lit(None).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("cnt"),
                          F.array().cast("array<struct<start:bigint,cnt:bigint,closed:boolean>>").alias("runs"))
@@ -87,12 +110,57 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
                                                       F.lit(False).alias("closed"))))
 
     runs = segments.select(key, "segment", F.explode(F.aggregate("rows", fold_init, step, finish)).alias("r"))
-    runs = runs.join(closers, [key, "segment"], "left")
-    deadline = F.col("r.start") + F.lit(horizon_s)
-    fires = F.col("r.closed") | F.col("next_ts").isNull() | (F.col("next_ts") > deadline)
-    return runs.where((F.col("r.cnt") >= 2) & fires).select(
-        F.col(key), F.col("r.start").alias("run_start"), deadline.alias("deadline"),
-        F.col("r.cnt").alias("count"))
+    return runs.select(key, "segment", F.col("r.start").alias("start"), F.col("r.cnt").alias("cnt"),
+                       F.col("r.closed").alias("closed"))
+
+
+def _long_segment_runs(rows: DataFrame, key: str, horizon_s: int, width: int | None) -> DataFrame:
+    """Runs of long segments without gathering a segment in one task.
+
+    Readings get their ordinal in the segment, and each reading its *next
+    start*: the first reading more than the horizon after it, a forward
+    lookup done by merging probe rows at ``ts + horizon`` into the sorted
+    readings.  The run starts are the chain first reading, next start, next
+    start of that, and so on.  The chain is found by pointer doubling: after
+    round ``k`` the set holds every chain member within ``2^(k+1)`` steps,
+    and the jump table is squared.  Each round is two joins over the segment
+    rows, and the number of rounds is the logarithm of the longest segment.
+    Each round is checkpointed to the shared folder so lineage stays short.
+    """
+    part = [key, "segment"]
+    c_rows, chunk = seq_ops.chunked(rows, part, "ts", width)
+    ordered = seq_ops.running(c_rows, part, ["ts", "seq"], chunk, F.lit(1), "count", "ord").drop("__chunk")
+    events = ordered.select(*part, F.col("ts").alias("__t"), F.lit(0).alias("__kind"),
+                            F.col("seq").alias("__id"), F.col("ord").alias("__ord"),
+                            F.lit(None).cast("bigint").alias("__from"))
+    probes = ordered.select(*part, (F.col("ts") + F.lit(horizon_s)).alias("__t"), F.lit(1).alias("__kind"),
+                            F.col("seq").alias("__id"), F.lit(None).cast("bigint").alias("__ord"),
+                            F.col("ord").alias("__from"))
+    merged = events.unionByName(probes)
+    m_rows, m_chunk = seq_ops.chunked(merged, part, "__t", width)
+    filled = seq_ops.last_nonnull(m_rows, part, ["__t", "__kind", "__id"], m_chunk, "__ord", "__next",
+                                  inclusive=False, reverse=True)
+    nxt = filled.where(F.col("__kind") == 1).select(*part, F.col("__from").alias("i"), F.col("__next").alias("j"))
+    nxt = nxt.checkpoint()
+    longest = ordered.groupBy(*part).agg(F.max("ord").alias("n")).agg(F.max("n")).first()[0] or 1
+    chain = ordered.where(F.col("ord") == 1).select(*part, F.col("ord").alias("i")).checkpoint()
+    jump = nxt.where(F.col("j").isNotNull())
+    reach = 1
+    while reach < longest:
+        stepped = chain.join(jump, part + ["i"]).select(*part, F.col("j").alias("i"))
+        chain = chain.unionByName(stepped).distinct().checkpoint()
+        twice = jump.alias("a").join(jump.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in part]
+                                     + [F.col("a.j") == F.col("b.i")])
+        jump = twice.select(*[F.col(f"a.{c}") for c in part], F.col("a.i").alias("i"),
+                            F.col("b.j").alias("j")).checkpoint()
+        reach *= 2
+    sizes = ordered.groupBy(*part).agg(F.max("ord").alias("__last"))
+    starts = chain.join(nxt, part + ["i"]).join(sizes, part).join(
+        ordered.select(*part, F.col("ord").alias("i"), "ts"), part + ["i"])
+    return starts.select(
+        *part, F.col("ts").alias("start"),
+        (F.coalesce(F.col("j"), F.col("__last") + 1) - F.col("i")).alias("cnt"),
+        F.col("j").isNotNull().alias("closed"))
 
 
 def state_profile(readings: DataFrame, recent: int = 5, key: str = "id") -> DataFrame:

@@ -102,3 +102,21 @@ def test_followed_by_takes_the_first_later_end(spark, seed, width):
                                width=width)
     got = sorted(((r["k"], r["start_seq"], r["end_seq"]) for r in out.collect()), key=repr)
     assert got == followed_model(rows, 10)
+
+
+@pytest.mark.parametrize("seed", [41, 42])
+@pytest.mark.parametrize("width", [None, 4])
+def test_rise_alarms_on_long_segments(spark, seed, width):
+    """Long strictly rising stretches, resolved by the distributed path (tiny fold limit)."""
+    rng = random.Random(seed)
+    rows, seq = [], 0
+    for sid in ("a", "b"):
+        ts, temp = 0, 0.0
+        for _ in range(70):
+            ts += rng.choice([0, 1, 1, 2, 3, 7])
+            temp = temp + rng.choice([0.5, 1.0]) if rng.random() < 0.9 else temp - 3.0
+            rows.append((sid, ts, temp, seq))
+            seq += 1
+    df = spark.createDataFrame(rows, "id STRING, ts BIGINT, temp DOUBLE, seq BIGINT")
+    got = sorted(tuple(r) for r in alarms.rise_alarms(df, 5, width=width, fold_limit=3).collect())
+    assert got == rise_model(rows, 5)
