@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import sequence as seq_ops
+from streamlens.session import materialize
 
 ORDER = ("ts", "seq")
 
@@ -64,24 +65,29 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
 
     Columns: id, run_start, deadline, count.
     """
-    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width)
+    stats = seq_ops.key_stats(readings, [key], "ts")
+    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width, stats=stats)
     prev = seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "__prev_temp")
     starts = prev.withColumn(
         "__seg_mark", F.when(F.col("__prev_temp").isNull() | (F.col("temp") <= F.col("__prev_temp")),
                              F.col("seq")))
     seg = seq_ops.last_nonnull(starts, [key], ORDER, chunk, "__seg_mark", "segment")
     seg = seq_ops.last_nonnull(seg, [key], ORDER, chunk, "__seg_mark", "__prev_segment", inclusive=False)
-    # The reading that breaks a segment tells when the segment's last run ended.
-    closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
-        F.col(key), F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
-    rows = seg.select(key, "segment", "ts", "seq")
-    sizes = rows.groupBy(key, "segment").agg(F.count(F.lit(1)).alias("__n"))
-    sized = rows.join(sizes, [key, "segment"])
-    short = sized.where(F.col("__n") <= F.lit(fold_limit)).drop("__n")
-    long_rows = sized.where(F.col("__n") > F.lit(fold_limit)).drop("__n")
-    runs = _folded_runs(short, key, horizon_s)
-    if sizes.where(F.col("__n") > F.lit(fold_limit)).limit(1).count():
-        runs = runs.unionByName(_long_segment_runs(long_rows, key, horizon_s, width))
+    if stats[0] <= fold_limit:
+        # No segment can be longer than its sensor's rows: fold them all.
+        closers, rows = _segment_edges(seg, key)
+        runs = _folded_runs(rows, key, horizon_s)
+    else:
+        # Written once to the shared checkpoint folder: the segment sizes decide
+        # the path and both paths read the same rows, so nothing is computed twice.
+        seg = materialize(seg.select(key, "ts", "seq", "segment", "__seg_mark", "__prev_segment"), "rise-segments")
+        closers, rows = _segment_edges(seg, key)
+        sizes = rows.groupBy(key, "segment").agg(F.count(F.lit(1)).alias("__n"))
+        sized = rows.join(sizes, [key, "segment"])
+        runs = _folded_runs(sized.where(F.col("__n") <= F.lit(fold_limit)).drop("__n"), key, horizon_s)
+        if sizes.where(F.col("__n") > F.lit(fold_limit)).limit(1).count():
+            runs = runs.unionByName(_long_segment_runs(
+                sized.where(F.col("__n") > F.lit(fold_limit)).drop("__n"), key, horizon_s, width))
     runs = runs.join(closers, [key, "segment"], "left")
     deadline = F.col("start") + F.lit(horizon_s)
     fires = F.col("closed") | F.col("next_ts").isNull() | (F.col("next_ts") > deadline)
@@ -89,6 +95,13 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
         F.col(key), F.col("start").alias("run_start"), deadline.alias("deadline"), F.col("cnt").alias("count"))
 
 
+def _segment_edges(seg: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The reading after each segment (it tells when the segment's last run ended) and the segment rows."""
+    closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
+        F.col(key), F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
+    return closers, seg.select(key, "segment", "ts", "seq")
+
+
 def _folded_runs(rows: DataFrame, key: str, horizon_s: int) -> DataFrame:
     """Runs of each (bounded) segment by folding its readings in time order."""
     segments = rows.groupBy(key, "segment").agg(
@@ -125,7 +138,7 @@ def _long_segment_runs(rows: DataFrame, key: str, horizon_s: int, width: int | N
     round ``k`` the set holds every chain member within ``2^(k+1)`` steps,
     and the jump table is squared.  Each round is two joins over the segment
     rows, and the number of rounds is the logarithm of the longest segment.
-    Each round is checkpointed to the shared folder so lineage stays short.
+    Each round is written to the shared checkpoint folder so lineage stays short.
     """
     part = [key, "segment"]
     c_rows, chunk = seq_ops.chunked(rows, part, "ts", width)
@@ -141,18 +154,18 @@ def _long_segment_runs(rows: DataFrame, key: str, horizon_s: int, width: int | N
     filled = seq_ops.last_nonnull(m_rows, part, ["__t", "__kind", "__id"], m_chunk, "__ord", "__next",
                                   inclusive=False, reverse=True)
     nxt = filled.where(F.col("__kind") == 1).select(*part, F.col("__from").alias("i"), F.col("__next").alias("j"))
-    nxt = nxt.checkpoint()
+    nxt = materialize(nxt, "rise-next")
     longest = ordered.groupBy(*part).agg(F.max("ord").alias("n")).agg(F.max("n")).first()[0] or 1
-    chain = ordered.where(F.col("ord") == 1).select(*part, F.col("ord").alias("i")).checkpoint()
+    chain = materialize(ordered.where(F.col("ord") == 1).select(*part, F.col("ord").alias("i")), "rise-chain")
     jump = nxt.where(F.col("j").isNotNull())
     reach = 1
     while reach < longest:
         stepped = chain.join(jump, part + ["i"]).select(*part, F.col("j").alias("i"))
-        chain = chain.unionByName(stepped).distinct().checkpoint()
+        chain = materialize(chain.unionByName(stepped).distinct(), "rise-chain")
         twice = jump.alias("a").join(jump.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in part]
                                      + [F.col("a.j") == F.col("b.i")])
-        jump = twice.select(*[F.col(f"a.{c}") for c in part], F.col("a.i").alias("i"),
-                            F.col("b.j").alias("j")).checkpoint()
+        jump = materialize(twice.select(*[F.col(f"a.{c}") for c in part], F.col("a.i").alias("i"),
+                                        F.col("b.j").alias("j")), "rise-jump")
         reach *= 2
     sizes = ordered.groupBy(*part).agg(F.max("ord").alias("__last"))
     starts = chain.join(nxt, part + ["i"]).join(sizes, part).join(

@@ -8,8 +8,8 @@ chains.  Rounds stop when no label changes.  Each round is two shuffled
 aggregations with map-side combine, so an address shared by a third of all
 users is reduced before it reaches a task.
 
-Iterations grow Spark lineage, so each round's labels are written through
-``checkpoint()`` into the cluster's shared checkpoint folder; a lost executor
+Iterations grow Spark lineage, so each round's labels are written as a table
+into the cluster's shared checkpoint folder and read back; a lost executor
 then recomputes at most one round.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.session import require_checkpoint_dir
+from streamlens.session import materialize
 
 
 def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
@@ -27,10 +27,8 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     ``edges`` holds ``(node, via)`` pairs.  Returns ``node, group_id,
     group_size`` where ``group_id`` is the smallest node of the component.
     """
-    spark = edges.sparkSession
-    spark.sparkContext.setCheckpointDir(require_checkpoint_dir(spark))
-    pairs = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    pairs = materialize(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct(), "graph-edges")
+    labels = materialize(pairs.select("n").distinct().withColumn("label", F.col("n")), "graph-labels")
     for _ in range(max_rounds):
         via_label = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         pulled = pairs.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
@@ -39,7 +37,7 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
         jump = stepped.select(F.col("n").alias("__n"), F.col("label").alias("__l"))
         shortcut = stepped.join(jump, stepped["label"] == jump["__n"], "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label"))
-        shortcut = shortcut.checkpoint()
+        shortcut = materialize(shortcut, "graph-labels")
         changed = shortcut.join(labels.withColumnRenamed("label", "__old"), "n").where(
             F.col("label") != F.col("__old")).limit(1).count()
         labels = shortcut

@@ -55,18 +55,42 @@ def target_rows_for(df: DataFrame, target_rows: int | None = None) -> int:
     return int(configured) if configured else DEFAULT_TARGET_ROWS
 
 
+def key_stats(df: DataFrame, keys: Sequence[str], basis: str) -> tuple[int, int]:
+    """Rows of the heaviest key and the span of ``basis``, by one small aggregate.
+
+    Only these two numbers reach the driver.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    F.min(basis).alias("lo"), F.max(basis).alias("hi"))
+    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
+                      F.max("hi").alias("hi")).first()
+    if row is None or row["n"] is None:
+        return 0, 1
+    return int(row["n"]), int(row["hi"]) - int(row["lo"]) + 1
+
+
+def width_from_stats(heaviest: int, span: int, target_rows: int,
+                     max_chunks: int = DEFAULT_MAX_CHUNKS) -> int | None:
+    """Chunk width for these statistics, or ``None`` when the heaviest key fits in ``target_rows``."""
+    if heaviest <= target_rows:
+        return None
+    width = max(1, math.ceil(span * target_rows / max(heaviest, 1)), math.ceil(span / max_chunks))
+    return 1 << max(0, math.ceil(math.log2(width)))
+
+
 def chunked(df: DataFrame, keys: Sequence[str], basis: str, width: int | None = None,
             target_rows: int | None = None, max_chunks: int = DEFAULT_MAX_CHUNKS,
-            name: str = "__chunk") -> tuple[DataFrame, str | None]:
+            name: str = "__chunk", stats: tuple[int, int] | None = None) -> tuple[DataFrame, str | None]:
     """``df`` with a chunk column, and its name; or ``df`` and ``None`` when no chunking is needed.
 
-    With ``width`` given, chunks of that width are always used.  Otherwise one
-    small aggregate measures the heaviest key: if it holds at most
+    With ``width`` given, chunks of that width are always used.  Otherwise the
+    heaviest key is measured (or taken from ``stats``): if it holds at most
     ``target_rows`` rows, plain per-key windows are bounded and no chunk column
     is added.
     """
     if width is None:
-        width = chunk_width(df, keys, basis, target_rows_for(df, target_rows), max_chunks, single_ok=True)
+        heaviest, span = stats or key_stats(df, keys, basis)
+        width = width_from_stats(heaviest, span, target_rows_for(df, target_rows), max_chunks)
     if width is None:
         return df, None
     return with_chunk(df, basis, width, name), name
@@ -77,23 +101,14 @@ def chunk_width(df: DataFrame, keys: Sequence[str], basis: str,
                 max_chunks: int = DEFAULT_MAX_CHUNKS, single_ok: bool = False) -> int | None:
     """A power-of-two chunk width over ``basis`` for the heaviest key.
 
-    Runs one small aggregate: the row count of each key and the global span
-    of ``basis``.  Only three numbers reach the driver.  With ``single_ok``,
-    returns ``None`` when the heaviest key fits in ``target_rows``.
+    With ``single_ok``, returns ``None`` when the heaviest key fits in
+    ``target_rows``.
     """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.min(basis).alias("lo"), F.max(basis).alias("hi"))
-    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
-                      F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None:
-        return 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    heaviest = int(row["n"])
-    if single_ok and heaviest <= target_rows:
-        return None
-    width = max(1, math.ceil(span * target_rows / max(heaviest, 1)),
-                math.ceil(span / max_chunks))
-    return 1 << max(0, math.ceil(math.log2(width)))
+    heaviest, span = key_stats(df, keys, basis)
+    width = width_from_stats(heaviest, span, target_rows, max_chunks)
+    if width is None and not single_ok:
+        width = 1 << max(0, math.ceil(math.log2(max(span, 1))))
+    return width
 
 
 def with_chunk(df: DataFrame, basis: str, width: int, name: str = "__chunk") -> DataFrame:

@@ -7,7 +7,10 @@ cutting long lineages and for streaming state.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +63,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return folder
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the data once
+    (a reliable RDD checkpoint computes it a second time to write it) and
+    keeps it columnar.  A lost executor then re-reads the table instead of
+    recomputing everything before it.
+    """
+    path = os.path.join(require_checkpoint_dir(df.sparkSession), f"streamlens-{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
