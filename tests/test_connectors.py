@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from streamlens.operators import routing
 from streamlens.sources import files, jdbc, kafka
 from streamlens.streaming import jobs
 
@@ -114,3 +115,29 @@ def test_csv_table_insert(spark, tmp_path):
     files.create_csv_table(spark, "readings_hot", "id STRING, ts BIGINT, temp DOUBLE", dst)
     files.insert_into(spark, "readings_hot", "SELECT id, ts, temp FROM readings_src WHERE temp > 38.0")
     assert [(r["id"], r["temp"]) for r in spark.table("readings_hot").collect()] == [("a", 38.5)]
+
+
+def test_read_lines_and_write_routes(spark, tmp_path):
+    src = tmp_path / "text"
+    src.mkdir()
+    (src / "part.txt").write_text("a b\n\nc\n")
+    lines = files.read_lines(spark, str(src))
+    assert sorted(r["value"] for r in lines.collect()) == ["", "a b", "c"]
+    routed = routing.route(lines, F.col("value") == "c", "side")
+    routing.write_routes(routed, str(tmp_path / "routes"))
+    side = spark.read.parquet(str(tmp_path / "routes" / "route=side")).collect()
+    main = spark.read.parquet(str(tmp_path / "routes" / "route=main")).collect()
+    assert [r["value"] for r in side] == ["c"] and len(main) == 2
+
+
+def test_keyed_json_and_csv_value_decoding(spark):
+    # Made-up rows and messages for the test.
+    rows = spark.createDataFrame([(7, "view", 3)], "user_id BIGINT, behavior STRING, url BIGINT")
+    msg = kafka.keyed_json(rows, ["user_id"]).collect()[0]
+    assert msg["key"] == '{"user_id":7}'
+    assert msg["value"] == '{"user_id":7,"behavior":"view","url":3}'
+    values = spark.createDataFrame([(1, bytearray(b"s,10,1.5")), (2, bytearray(b"bad")), (3, None)],
+                                   "offset BIGINT, value BINARY")
+    decoded = [(r["offset"], r["id"], r["ts"], r["temp"]) for r in kafka.decode_csv_values(values).collect()]
+    assert decoded == [(1, "s", 10, 1.5)]
+    assert kafka.skipped_count(values) == 2
