@@ -18,31 +18,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.session import materialize
+from streamlens.session import discard, materialize
 
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Component labels for ``node`` values linked through shared ``via`` values.
 
-    ``edges`` holds ``(node, via)`` pairs.  Returns ``node, group_id,
-    group_size`` where ``group_id`` is the smallest node of the component.
+    ``edges`` holds ``(node, via)`` pairs; pairs with a null are ignored.
+    Returns ``node, group_id, group_size`` where ``group_id`` is the smallest
+    node of the component.  Labels only fall and stay inside their component,
+    so the rounds end by themselves when none changes.
     """
-    pairs = materialize(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct(), "graph-edges")
-    labels = materialize(pairs.select("n").distinct().withColumn("label", F.col("n")), "graph-labels")
-    for _ in range(max_rounds):
+    pairs = materialize(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).dropna().distinct(),
+                        "graph-edges")
+    labels = materialize(pairs.select("n").distinct().select("n", F.col("n").alias("label"),
+                                                             F.lit(True).alias("changed")), "graph-labels")
+    while not labels.where("changed").isEmpty():
         via_label = pairs.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
         pulled = pairs.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("pl"))
-        stepped = labels.join(pulled, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
+        stepped = labels.join(pulled, "n").select("n", F.col("label").alias("old"),
+                                                  F.least("label", "pl").alias("label"))
         jump = stepped.select(F.col("n").alias("__n"), F.col("label").alias("__l"))
-        shortcut = stepped.join(jump, stepped["label"] == jump["__n"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("__l"), F.col("label"))).alias("label"))
-        shortcut = materialize(shortcut, "graph-labels")
-        changed = shortcut.join(labels.withColumnRenamed("label", "__old"), "n").where(
-            F.col("label") != F.col("__old")).limit(1).count()
-        labels = shortcut
-        if changed == 0:
-            break
+        shortcut = stepped.join(jump, stepped["label"] == jump["__n"]).select(
+            "n", F.least("label", "__l").alias("label"), (F.least("label", "__l") != F.col("old")).alias("changed"))
+        previous, labels = labels, materialize(shortcut, "graph-labels")
+        discard(previous)
+    discard(pairs)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("n").alias(node), F.col("label").alias("group_id"), "group_size")

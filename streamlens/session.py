@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,14 +66,38 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Folder of every table that this process materialized, by the DataFrame reading it.
+_MATERIALIZED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared checkpoint folder, removed when the application ends."""
+    path = f"{require_checkpoint_dir(spark).rstrip('/')}/streamlens-{label}-{uuid.uuid4().hex}"
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the data once
     (a reliable RDD checkpoint computes it a second time to write it) and
     keeps it columnar.  A lost executor then re-reads the table instead of
-    recomputing everything before it.
+    recomputing everything before it.  ``discard`` frees the table early;
+    otherwise it goes when the application ends.
     """
-    path = os.path.join(require_checkpoint_dir(df.sparkSession), f"streamlens-{label}-{uuid.uuid4().hex}")
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` made, once nothing reads them any more."""
+    for table in tables:
+        path = _MATERIALIZED.pop(table)
+        hpath = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
