@@ -31,7 +31,7 @@ WINDOW = 10
 #: Words of benchmark texts that a task holds at once; they get 16-bit numbers.
 BLOCK_WORDS = 60_000
 #: Bytes of text that one index covers, unless a single document has more.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 6_000_000
 
 _WORD = re.compile(rb"[^ ]+")
 _RANGE = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))

@@ -62,7 +62,7 @@ class _WordHashes(dict):
     """Hash of each word, remembered while the table is small."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -166,11 +166,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @F.pandas_udf(DoubleType())
-def _equal_share(a: pd.Series, b: pd.Series) -> pd.Series:
+def _share(a: pd.Series, b: pd.Series) -> pd.Series:
     x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, COORDINATES) for s in (a, b))
     return pd.Series((x == y).mean(axis=1))
 
 
+#: Not to be computed a second time where its result is filtered.
+_equal_share = _share.asNondeterministic()
+
+
 @F.pandas_udf(DoubleType())
 def _text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     hashes = _WordHashes()
@@ -211,7 +215,9 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     close = materialize(share, "close-pairs")
     clear = F.col("share") >= SIMILARITY + MARGIN
     unclear = close.where(~clear).select("a", "b")
-    compared = (unclear.join(docs.toDF("a", "ta"), "a").join(docs.toDF("b", "tb"), "b")
+    sides = unclear.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(docs, "id")
+    compared = (sides.groupBy("a", "b").agg(F.min(F.when(F.col("id") == F.col("a"), F.col("text"))).alias("ta"),
+                                            F.min(F.when(F.col("id") == F.col("b"), F.col("text"))).alias("tb"))
                 .where(_text_similarity("ta", "tb") >= SIMILARITY))
     links = close.where(clear).select("a", "b").unionByName(compared.select("a", "b"))
     both = links.unionByName(links.select(F.col("b").alias("a"), "b"))

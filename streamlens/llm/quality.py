@@ -64,22 +64,27 @@ def _chunks(data: bytes) -> list[bytes]:
 
 def train(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
           max_rows_per_class: int = 3000, max_text_bytes: int = 65_536) -> CompressionModel:
-    """Fit on at most ``max_rows_per_class`` rows of label 1 and of label 0.
+    """Fit on about ``max_rows_per_class`` rows of label 1 and of label 0.
 
-    The sample takes rows in the order of a hash of ``key``, so it is the same
-    on every run.  Rows with a null label, and texts above ``max_text_bytes``,
-    are left out of the sample (never out of scoring).  Every other row of the
-    sample feeds the dictionaries, the rest the calibration.  Raises
-    ``ValueError`` if a class has fewer than 20 rows.
+    The sample takes the rows whose hash of ``key`` is low enough, so it is the
+    same on every run.  Rows with a null label, and texts above
+    ``max_text_bytes``, are left out of the sample (never out of scoring).
+    Every other row of the sample feeds the dictionaries, the rest the
+    calibration.  Raises ``ValueError`` if a class has fewer than 20 rows.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"),
-                           F.xxhash64(F.col(key)).alias("at")).where(F.octet_length("text") <= max_text_bytes)
-    by_class = {}
-    for value in (0, 1):
-        sample = rows.where(F.col("label") == value).orderBy("at", "text").limit(max_rows_per_class).collect()
-        if len(sample) < 20:
-            raise ValueError(f"label {value} has {len(sample)} rows; 20 are needed")
-        by_class[value] = [row["text"] for row in sample]
+    place = F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(1 << 20)) / (1 << 20)
+    rows = labelled.where(F.col(label).isin(0, 1))
+    sizes = {row[0]: row[1] for row in rows.groupBy(F.col(label).cast("int")).count().collect()}
+    share = {value: max_rows_per_class / max(sizes.get(value, 0), 1) for value in (0, 1)}
+    sample = (rows.where(place < max(share.values()))
+              .where(place < F.when(F.col(label) == 1, share[1]).otherwise(share[0]))
+              .select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"),
+                      place.alias("place")).where(F.octet_length("text") <= max_text_bytes).collect())
+    by_class = {value: [r["text"] for r in sorted(sample, key=lambda r: (r["place"], r["text"])) if r["label"] == value]
+                for value in (0, 1)}
+    for value, texts in by_class.items():
+        if len(texts) < 20:
+            raise ValueError(f"label {value} has {len(texts)} rows; 20 are needed")
     good, bad = (_dictionary(by_class[value][::2]) for value in (1, 0))
     sizer = _Sizer(good, bad)
     held = [(sizer.features(t), value) for value, texts in by_class.items() for t in texts[1::2]]

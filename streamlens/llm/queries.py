@@ -7,12 +7,9 @@ identifiers with figures or digests of what the operator made.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from streamlens.llm import decontaminate, mixing, neardup, quality, tokenfile
 from streamlens.session import scratch_path
@@ -79,11 +76,6 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, "n_tokens")
 
 
-@F.pandas_udf(LongType())
-def _crc32(data: pd.Series) -> pd.Series:
-    return data.map(zlib.crc32)
-
-
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from the token table."""
     return _written_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
@@ -94,7 +86,7 @@ def _written_tokens(docs: DataFrame) -> DataFrame:
     tokenfile.write(docs, path, tokenizer_path(), END_OF_DOCUMENT)
     return tokenfile.read(docs.sparkSession, path).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        _crc32("ids").alias("ids_crc32"))
+        F.crc32("ids").alias("ids_crc32"))
 
 
 # The stages of the corpus pipeline: each takes the documents that the one before it kept.

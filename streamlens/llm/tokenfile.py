@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ LONGEST = 16
 
 
 class _Encoder(dict):
-    """Ids of the pieces of a text between spaces, as bytes, remembered while they are few.
+    """Ids of the pieces of a text between spaces, as bytes; pieces met lately are remembered.
 
     The tokenizer must drop white space, so that a text's ids are those of its
     pieces one after the other.
@@ -43,26 +44,37 @@ class _Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > 400_000:
+        if len(self) > 200_000:
+            self.older = dict(self)
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = value = np.array(ids, "<u4").tobytes()
+        value = self.older.get(piece)
+        if value is None:
+            value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.id_type).tobytes()
+        self[piece] = value
         return value
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
+#: A Python worker keeps its encoder, and the pieces it knows, from task to task.
+_encoder = lru_cache(maxsize=1)(_Encoder)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows ``(id, ids)``: token ids of each whole text and ``end_id``, as little-endian 32-bit numbers.
+    """Rows ``(id, ids)``: token ids of each whole text and ``end_id``, as little-endian numbers.
 
-    ``tokenizer`` is the path of a tokenizers file on every executor.  A null
-    text has only the end id.
+    They have 16 bits if the vocabulary allows it, else 32.  ``tokenizer`` is
+    the path of a tokenizers file on every executor.  A null text has only the
+    end id.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer)
+        end = np.array([end_id], encoder.id_type).tobytes()
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 keys, texts = batch.slice(start, 1000).columns
@@ -72,13 +84,13 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", t
     return docs.select(F.col(id).cast("long").alias("id"), F.col(text)).mapInArrow(encode, "id long, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     """Occurrences ``(token, n)`` of every id; each task counts before anything is sent."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), id_type), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -180,7 +192,9 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "do
     """
     spark = docs.sparkSession
     tokens = materialize(tokenize(docs, tokenizer, end_id, id, text), "tokens")
-    counts = np.array(count_ids(tokens).collect(), np.int64).reshape(-1, 2)  # as many rows as the vocabulary at most
+    id_type = _encoder(tokenizer).id_type
+    width = np.dtype(id_type).itemsize
+    counts = np.array(count_ids(tokens, id_type).collect(), np.int64).reshape(-1, 2)  # as many rows as the vocabulary at most
     lengths = code_lengths(counts[:, 1])
     code = spark.sparkContext.broadcast(Code(counts[:, 0], lengths))
 
@@ -188,16 +202,16 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "do
         part, first, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
+            ids = np.frombuffer(b"".join(x for _, x in held), id_type)
             payload, points = code.value.encode(ids)
             row = {"part": part, "first": first, "doc_ids": [k for k, _ in held], "payload": payload,
-                   "sizes": [len(x) // 4 for _, x in held], "checkpoints": points.tolist()}
+                   "sizes": [len(x) // width for _, x in held], "checkpoints": points.tolist()}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCKS_ARROW)
 
         for batch in batches:
             for key, ids in zip(*batch.columns):
                 held.append((key.as_py(), ids.as_py()))
-                size += len(held[-1][1]) // 4
+                size += len(held[-1][1]) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     first, held, size = first + size, [], 0
@@ -212,7 +226,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "do
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token table: ``id``, ``start`` (tokens of all documents before it) and ``ids`` (binary)."""
+    """Documents of a token table: ``id``, ``start`` (tokens of all documents before it) and ``ids`` (little-endian, 32 bits each)."""
     blocks = spark.read.schema(_BLOCKS).parquet(os.path.join(path, "blocks"))
     lengths = np.array(spark.read.parquet(os.path.join(path, "code")).select("token", "bits").collect(), np.int64)
     code = spark.sparkContext.broadcast(Code(*lengths.reshape(-1, 2).T))
