@@ -61,8 +61,10 @@ class _Encoder(dict):
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
-#: A Python worker keeps its encoder, and the pieces it knows, from task to task.
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> _Encoder:
+    """A Python worker keeps its encoder, and the pieces it knows, from task to task."""
+    return _Encoder(path)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text") -> DataFrame:
