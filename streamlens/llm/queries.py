@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import decontaminate, mixing, neardup, quality, tokenfile
+from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, tokenfile, warc
 from streamlens.session import scratch_path
 from streamlens.sources.tables import read_table
 
@@ -20,6 +20,9 @@ QUALITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+#: Capture time that the archives state; the pages have none of their own.
+CRAWL_DATE = "2025-06-02T00:00:00Z"
+
 #: Target shares of the corpus by text form, language and source; sources weigh alike.
 MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = ({"prose": 0.95, "table": 0.05}, {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, {})
@@ -35,6 +38,26 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th one."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return ann.search(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, as read back from the archives that were written."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    manifest = warc.write(pages, scratch_path(spark, "archives"), CRAWL_DATE)
+    return warc.read(manifest).where("last").select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = html.main_text(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
