@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, tokenfile, warc
+from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, surrogates, tokenfile, warc
 from streamlens.session import scratch_path
 from streamlens.sources.tables import read_table
 
@@ -23,6 +23,9 @@ END_OF_DOCUMENT = 2
 #: Capture time that the archives state; the pages have none of their own.
 CRAWL_DATE = "2025-06-02T00:00:00Z"
 
+#: Key of the surrogates for these tables; a corpus with real people in it needs a secret one.
+SURROGATE_KEY = "streamlens"
+
 #: Target shares of the corpus by text form, language and source; sources weigh alike.
 MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = ({"prose": 0.95, "table": 0.05}, {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, {})
@@ -58,6 +61,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced by surrogates."""
+    return surrogates.replace(read_table(spark, data_dir, "documents", ["doc_id", "text"]), SURROGATE_KEY)
+
+
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
