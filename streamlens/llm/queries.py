@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, surrogates, tokenfile, warc
+from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, substrings, surrogates, tokenfile, warc
 from streamlens.session import scratch_path
 from streamlens.sources.tables import read_table
 
@@ -66,6 +66,13 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogates.replace(read_table(spark, data_dir, "documents", ["doc_id", "text"]), SURROGATE_KEY)
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document when strings of 200 bytes that occur elsewhere are gone."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 

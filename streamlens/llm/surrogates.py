@@ -63,7 +63,7 @@ def _entity(value: Column) -> Column:
     kind = (F.when(value.rlike("@"), "mail").when(value.rlike(f"^{_TITLE}"), "name")
             .when(value.rlike(f"^(?:{_CREDENTIAL}|AKIA)"), "secret").when(value.rlike(r"^\d+\.\d+\.\d+\.\d{1,3}$"), "address")
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity").when(value.rlike(r"^\d[\d -]{12,}$"), "card").otherwise("phone"))
-    gender = F.when(head.rlike(f"^(?:{_MALE})"), "m").when(head.rlike(f"^(?:{_FEMALE})"), "f").otherwise("n")
+    gender = F.when(head.rlike(f"^(?:{_MALE})[  ]"), "m").when(head.rlike(f"^(?:{_FEMALE})[  ]"), "f").otherwise("n")
     key = (F.when(kind == "mail", F.lower(core)).when(kind == "name", F.concat(gender, F.lit("|"), F.lower(core)))
            .when(kind.isin("card", "phone", "identity"), digits).otherwise(core))
     return F.struct(kind.alias("kind"), head.alias("head"), core.alias("core"), key.alias("key"))

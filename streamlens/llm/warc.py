@@ -6,7 +6,7 @@ writes gzipped archives into a shared folder and reports them in a manifest
 table, which holds only files of attempts that ended well.
 
 Reading: an archive becomes rows of one record identifier, a chunk number and
-at most ``CHUNK_BYTES`` of payload, so a record of any size passes in bounded
+a bounded piece of payload, so a record of any size passes in bounded
 memory.  Each row carries the size and the digest of the payload so far; the
 row marked ``last`` has those of the whole.
 
@@ -126,7 +126,7 @@ def _page(urn: str | None) -> int | None:
     return int(urn.strip("<>").rpartition(":")[2]) if urn else None
 
 
-def _records(stream: io.BufferedReader) -> Iterator[dict]:
+def _records(stream: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
     while warc := _headers(stream):
         start = stream.tell()
         http = _headers(stream)
@@ -139,8 +139,8 @@ def _records(stream: io.BufferedReader) -> Iterator[dict]:
             continue
         digest, done = hashlib.sha1(), 0
         while True:
-            data = stream.read(min(left, CHUNK_BYTES))
-            if len(data) < min(left, CHUNK_BYTES):
+            data = stream.read(min(left, chunk_bytes))
+            if len(data) < min(left, chunk_bytes):
                 raise EOFError(f"record {row['record_id']} ends after {done + len(data)} bytes")
             digest.update(data)
             done, left = done + len(data), left - len(data)
@@ -151,17 +151,20 @@ def _records(stream: io.BufferedReader) -> Iterator[dict]:
             row["chunk"] += 1
 
 
-def read(manifest: DataFrame) -> DataFrame:
-    """The chunk table of the archives in the column ``file`` of ``manifest``."""
+def read(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunk table of the archives in the column ``file`` of ``manifest``.
+
+    ``data`` has at most ``chunk_bytes`` of a payload; that of a revisit is empty.
+    """
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 held, size = [], 0
                 with _open(name, write=False) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw)) as stream:
-                    for row in _records(stream):
+                    for row in _records(stream, chunk_bytes):
                         held.append(row)
                         size += len(row["data"])
-                        if size >= 4 * CHUNK_BYTES or len(held) >= 2000:
+                        if size >= 4 * chunk_bytes or len(held) >= 2000:
                             yield pa.RecordBatch.from_pylist(held, schema=_CHUNKS)
                             held, size = [], 0
                 if held:
