@@ -112,21 +112,21 @@ def _pack(symbols: np.ndarray, entries: np.ndarray) -> bytes:
     same = symbols[1:] == symbols[:-1]
     shared = np.zeros(len(symbols), np.uint8)
     shared[1:] = same[:, 0] + (same[:, 0] & same[:, 1])
-    left = np.arange(2) >= shared[:, None]
-    return len(symbols).to_bytes(4, "little") + shared.tobytes() + entries.tobytes() + symbols[left].tobytes()
+    return b"".join([len(symbols).to_bytes(4, "little"), shared.tobytes(), entries.tobytes(),
+                     symbols[shared < 1, 0].tobytes(), symbols[shared < 2, 1].astype(np.uint32).tobytes()])
 
 
 def _unpack(run: bytes) -> tuple[list[int], list[list[int]], np.ndarray]:
     n = int.from_bytes(run[:4], "little")
     shared = np.frombuffer(run, np.uint8, n, 4)
     entries = np.frombuffer(run, _ENTRY, n, 4 + n)
-    coded = np.frombuffer(run, np.uint64, offset=4 + n + n * _ENTRY.itemsize)
-    symbols = np.zeros((n, 2), np.uint64)
-    symbols[np.arange(2) >= shared[:, None]] = coded
-    for column in (0, 1):
+    symbols, at = np.zeros((n, 2), np.uint64), 4 + n + n * _ENTRY.itemsize
+    for column, kind in enumerate((np.uint64, np.uint32)):
         # A symbol left out is that of the last string that had one.
-        given = np.maximum.accumulate(np.where(shared <= column, np.arange(n), 0))
-        symbols[:, column] = symbols[given, column]
+        has = shared <= column
+        coded = np.frombuffer(run, kind, has.sum(), at)
+        symbols[:, column] = coded[np.cumsum(has) - 1]
+        at += coded.nbytes
     return shared.tolist(), symbols.tolist(), entries
 
 
@@ -134,10 +134,11 @@ def runs(symbols: np.ndarray, entries: np.ndarray, ranges: int, least: int) -> t
     """Sorted runs by range, and the entries that are settled inside this run.
 
     Of strings that are equal, the first travels, marked as shared, and the
-    others are settled.  Where one shared symbol counts (``least``), strings
+    others are settled.  The second symbol keeps 32 bits.  Where one shared symbol counts (``least``), strings
     that share it meet in one range, but for the many of a frequent symbol:
     they are known to repeat it, and may miss an equal string elsewhere.
     """
+    symbols[:, 1] &= _LOW
     order = np.lexsort((symbols[:, 1], symbols[:, 0]))
     symbols, entries = symbols[order], entries[order]
     same = symbols[1:] == symbols[:-1]

@@ -41,7 +41,8 @@ _CHUNKS = pa.schema([("record_id", pa.int64()), ("chunk", pa.int64()), ("record_
 
 def _open(uri: str, write: bool):
     system, path = fs.FileSystem.from_uri(uri)
-    return system.open_output_stream(path) if write else system.open_input_stream(path)
+    # Arrow would compress by the file's name; here every record is a gzip member of its own.
+    return system.open_output_stream(path, compression=None) if write else system.open_input_stream(path, compression=None)
 
 
 def _header(fields: dict[str, object]) -> bytes:
