@@ -22,14 +22,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.session import materialize
+
 #: Slices of a leaf's random order.
 SLICES = 4096
 
 
-def count_words(text: str = "text") -> Column:
-    """Words between white space; a null text has none."""
-    trimmed = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"^\s+|\s+$", "")
-    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
+def estimated_tokens(text: str = "text") -> Column:
+    """Tokens that a text has by rule of thumb, one for every four bytes; a null text has none."""
+    return F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4).cast("long")
 
 
 def _weight(level: Column, weights: Mapping[str, float]) -> Column:
@@ -92,7 +93,7 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Sequence[Mapping[str, f
     order = F.xxhash64(F.lit(seed), F.col(key))
     docs = docs.withColumns({"__tokens": length, "__order": order})
     docs = docs.withColumn("__slice", F.pmod(F.shiftrightunsigned("__order", 20), F.lit(SLICES)).cast("int"))
-    slices = docs.groupBy(*levels, "__slice").agg(F.sum("__tokens").alias("__in_slice"))
+    slices = materialize(docs.groupBy(*levels, "__slice").agg(F.sum("__tokens").alias("__in_slice")), "mix-slices")
     leaves = slices.groupBy(*levels).agg(F.sum("__in_slice").alias("tokens"))
     if budget is None:
         budget = leaves.agg(F.sum("tokens")).first()[0] or 0

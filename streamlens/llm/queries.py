@@ -110,7 +110,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and epochs that fill a budget as large as the corpus at the target shares."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"]).select(
-        "doc_id", domain().alias("domain"), "lang", "source", mixing.count_words().alias("n_tokens"))
+        "doc_id", domain().alias("domain"), "lang", "source", mixing.estimated_tokens().alias("n_tokens"))
     return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, "n_tokens")
 
 
@@ -147,8 +147,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents at the target shares; one that more epochs take comes more than once."""
-    sized = docs.withColumns({"__domain": domain(), "__words": mixing.count_words()})
-    return mixing.mix(sized, ("__domain", *MIX_LEVELS[1:]), MIX_WEIGHTS, "__words").select(docs.columns)
+    sized = docs.withColumns({"__domain": domain(), "__size": mixing.estimated_tokens()})
+    return mixing.mix(sized, ("__domain", *MIX_LEVELS[1:]), MIX_WEIGHTS, "__size").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
