@@ -18,7 +18,8 @@ Bands of coordinates propose pairs:
   small bucket thus meets in full, and a large one in a number of pairs in
   proportion to its size, around the document that the others derive from;
 * the share of equal coordinates settles clear pairs; the others are compared
-  exactly, on their whole texts.
+  exactly, on their whole texts: first those with the centre of a bucket, then
+  those that are not in one class by then.
 
 Classes are the connected components of the similar pairs.
 """
@@ -183,16 +184,31 @@ def _text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _proposed_pairs(bands: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` to compare, from rows ``(id, band)``."""
+    """Distinct pairs ``a < b`` to compare, from rows ``(id, band)``; ``central`` if one leads a bucket of both."""
     bucket = Window.partitionBy("band")
     shared = bands.withColumn("n", F.count(F.lit(1)).over(bucket)).where("n > 1")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
     ordered = bucket.orderBy(F.desc("company"), "id")
     met = shared.join(company, "id").select(
-        "id", F.array_append(F.collect_list("id").over(ordered.rowsBetween(1, NEIGHBOURS)),
-                             F.first("id").over(ordered)).alias("others"))
-    pairs = met.select("id", F.explode("others").alias("other")).where("id != other")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        "id", F.first("id").over(ordered).alias("centre"),
+        F.collect_list("id").over(ordered.rowsBetween(1, NEIGHBOURS)).alias("others"))
+    pairs = met.select("id", "centre", F.explode(F.array_append("others", F.col("centre"))).alias("other")).where("id != other")
+    return pairs.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).agg(
+        F.max(F.col("other") == F.col("centre")).alias("central"))
+
+
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose whole texts are similar."""
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(docs, "id")
+    texts = sides.groupBy("a", "b").agg(F.min(F.when(F.col("id") == F.col("a"), F.col("text"))).alias("ta"),
+                                        F.min(F.when(F.col("id") == F.col("b"), F.col("text"))).alias("tb"))
+    return texts.where(_text_similarity("ta", "tb") >= SIMILARITY).select("a", "b")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Rows ``(node, group_id)`` of all documents in a link."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), "b"))
+    return connected_components(both, "a", "b").select(F.col("a").alias("node"), "group_id")
 
 
 def classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,18 +227,18 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     pairs = _proposed_pairs(first.select("id", F.explode("bands").alias("band")))
     sketches = signed.select("id", "sketch").dropDuplicates(["id"])
     share = (pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-             .select("a", "b", _equal_share("sa", "sb").alias("share")).where(F.col("share") >= SIMILARITY - MARGIN))
+             .select("a", "b", "central", _equal_share("sa", "sb").alias("share"))
+             .where(F.col("share") >= SIMILARITY - MARGIN))
     close = materialize(share, "close-pairs")
     clear = F.col("share") >= SIMILARITY + MARGIN
-    unclear = close.where(~clear).select("a", "b")
-    sides = unclear.select("a", "b", F.explode(F.array("a", "b")).alias("id")).join(docs, "id")
-    compared = (sides.groupBy("a", "b").agg(F.min(F.when(F.col("id") == F.col("a"), F.col("text"))).alias("ta"),
-                                            F.min(F.when(F.col("id") == F.col("b"), F.col("text"))).alias("tb"))
-                .where(_text_similarity("ta", "tb") >= SIMILARITY))
-    links = close.where(clear).select("a", "b").unionByName(compared.select("a", "b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), "b"))
-    groups = connected_components(both, "a", "b").select(F.col("a").alias("node"), "group_id")
-    discard(close)
+    links = materialize(close.where(clear).select("a", "b").unionByName(
+        _compared(close.where(~clear & F.col("central")), docs)), "links")
+    # Of the other unclear pairs, only those that would join two groups need their texts.
+    groups = _components(links)
+    apart = (close.where(~clear & ~F.col("central")).join(groups.toDF("a", "ga"), "a", "left")
+             .join(groups.toDF("b", "gb"), "b", "left").where("coalesce(ga, a) != coalesce(gb, b)").select("a", "b"))
+    groups = _components(links.unionByName(_compared(apart, docs)))
+    discard(close, links)
     return (signed.select("id", "same").distinct().join(nodes, "same").join(groups, "node", "left")
             .groupBy("id").agg(F.min(F.coalesce("group_id", "node")).alias("class_id"))
             .withColumnRenamed("id", id))
