@@ -14,6 +14,7 @@ before the block), ``doc_ids`` and ``sizes`` (tokens of each document),
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -46,17 +47,36 @@ class _Encoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.older: dict[str, bytes] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Rules of this tokenizer that let a new piece use the ids of a known one.
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = normalizer is not None and normalizer.normalize_str("Az") == "az"
+        self.parts = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > 200_000:
+        if len(self) > 400_000:
             self.older = dict(self)
             self.clear()
         value = self.older.get(piece)
+        if value is None:
+            value = self._known(piece)
         if value is None:
             value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.id_type).tobytes()
         self[piece] = value
         return value
 
+    def _known(self, piece: str) -> bytes | None:
+        """Ids by way of the lower-case form, or of a word and the punctuation after it."""
+        lower = piece.lower() if self.folds and piece.isascii() else piece
+        if any(token in lower for token in self.special):
+            return None
+        if lower != piece:
+            return self[lower]
+        word = piece.rstrip(string.punctuation)
+        if self.parts and word and word != piece and word[-1].isalpha():
+            return self[word] + self[piece[len(word):]]
+        return None
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
