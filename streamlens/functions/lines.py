@@ -16,9 +16,9 @@ from streamlens.functions.text import split_keep_leading
 
 # Patterns a field must match in full: an optionally negative integer for
 # the time, and digits with optional fraction and lower-case exponent for the
-# temperature.
-TS_PATTERN = r"^-?[0-9]+$"
-TEMP_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?$"
+# temperature.  ``\z`` is the very end; ``$`` would also match before a final line break.
+TS_PATTERN = r"^-?[0-9]+\z"
+TEMP_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?\z"
 
 # Reasons a line is bad, in the order they are checked.
 REASONS = ("too_few_fields", "empty_id", "bad_ts", "bad_temp", "ok")

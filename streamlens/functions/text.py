@@ -22,7 +22,7 @@ def split_keep_leading(col: Column | str, separator: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     sep = re.escape(separator)
-    stripped = F.regexp_replace(c, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(c, rf"(?:{sep})+\z", "")
     return (
         F.when(c.isNull(), F.lit(None).cast("array<string>"))
         .when(c == F.lit(""), F.array(F.lit("")))

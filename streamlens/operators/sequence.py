@@ -56,17 +56,17 @@ def target_rows_for(df: DataFrame, target_rows: int | None = None) -> int:
 
 
 def key_stats(df: DataFrame, keys: Sequence[str], basis: str) -> tuple[int, int]:
-    """Rows of the heaviest key and the span of ``basis``, by one small aggregate.
+    """Rows of the heaviest key and the span of ``basis`` that holds 98 % of them.
 
-    Only these two numbers reach the driver.
+    A few rows far away from the others, such as readings stamped 0, do not
+    widen the span.  Only these two numbers reach the driver.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.min(basis).alias("lo"), F.max(basis).alias("hi"))
-    row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
-                      F.max("hi").alias("hi")).first()
-    if row is None or row["n"] is None:
-        return 0, 1
-    return int(row["n"]), int(row["hi"]) - int(row["lo"]) + 1
+                                    F.percentile_approx(basis, [0.01, 0.99], F.lit(1000)).alias("ends"))
+    row = per_key.agg(F.max(F.struct("n", "ends")).alias("top")).first()["top"]
+    if row is None or row["ends"] is None:
+        return 0 if row is None else int(row["n"]), 1
+    return int(row["n"]), int(row["ends"][1]) - int(row["ends"][0]) + 1
 
 
 def width_from_stats(heaviest: int, span: int, target_rows: int,

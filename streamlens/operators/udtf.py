@@ -25,8 +25,8 @@ RETURN
     SELECT posexplode(
       CASE
         WHEN line = '' THEN array('')
-        WHEN regexp_replace(line, concat('(\\Q', sep, '\\E)+$'), '') = '' THEN CAST(array() AS ARRAY<STRING>)
-        ELSE split(regexp_replace(line, concat('(\\Q', sep, '\\E)+$'), ''), concat('\\Q', sep, '\\E'), -1)
+        WHEN regexp_replace(line, concat('(\\Q', sep, '\\E)+\\z'), '') = '' THEN CAST(array() AS ARRAY<STRING>)
+        ELSE split(regexp_replace(line, concat('(\\Q', sep, '\\E)+\\z'), ''), concat('\\Q', sep, '\\E'), -1)
       END) AS (p, w))
 """
 

@@ -71,7 +71,7 @@ def first_token_messages(messages: DataFrame) -> DataFrame:
     with a space gives the empty token.
     """
     text = F.col("value").cast("string")
-    kept = messages.where(F.col("value").isNotNull() & ~text.rlike("^ +$"))
+    kept = messages.where(F.col("value").isNotNull() & ~text.rlike(r"^ +\z"))
     return kept.select("partition", "offset", first_token(text, " ").alias("token"))
 
 
