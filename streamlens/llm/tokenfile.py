@@ -111,8 +111,9 @@ def count_ids(tokens: DataFrame, id_type: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), id_type), minlength=len(total))
+            for start in range(0, batch.num_rows, 500):
+                ids = b"".join(batch.column(0).slice(start, 500).to_pylist())
+                found = np.bincount(np.frombuffer(ids, id_type), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
