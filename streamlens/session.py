@@ -8,6 +8,8 @@ cutting long lineages and for streaming state.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 import weakref
 
@@ -59,8 +61,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; jobs that keep state or cut lineage need one."""
+    """The shared checkpoint folder; jobs that keep state or cut lineage need one.
+
+    A session that runs in this process alone makes its own where none is set.
+    """
     folder = checkpoint_dir(spark)
+    if not folder and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="streamlens-"))
+        folder = checkpoint_dir(spark)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return folder
