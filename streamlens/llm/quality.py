@@ -70,7 +70,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
     same on every run.  Rows with a null label, and texts above
     ``max_text_bytes``, are left out of the sample (never out of scoring).
     Every other row of the sample feeds the dictionaries, the rest the
-    calibration.  Raises ``ValueError`` if a class has fewer than 20 rows.
+    calibration.  Raises ``ValueError`` if a class has fewer than 4 rows.
     """
     place = F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(1 << 20)) / (1 << 20)
     rows = labelled.where(F.col(label).isin(0, 1))
@@ -83,8 +83,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
     by_class = {value: [r["text"] for r in sorted(sample, key=lambda r: (r["place"], r["text"])) if r["label"] == value]
                 for value in (0, 1)}
     for value, texts in by_class.items():
-        if len(texts) < 20:
-            raise ValueError(f"label {value} has {len(texts)} rows; 20 are needed")
+        if len(texts) < 4:
+            raise ValueError(f"label {value} has {len(texts)} rows; 4 are needed")
     good, bad = (_dictionary(by_class[value][::2]) for value in (1, 0))
     sizer = _Sizer(good, bad)
     held = [(sizer.features(t), value) for value, texts in by_class.items() for t in texts[1::2]]
@@ -100,7 +100,10 @@ def _dictionary(texts: list[str]) -> bytes:
     parts = [part for t in texts for part in _chunks(t.encode("utf-8", "replace")) if len(part) >= 8]
     # The trainer asks for several times more text than dictionary.
     size = min(DICTIONARY_BYTES, max(1024, sum(map(len, parts)) // 10))
-    return zstandard.train_dictionary(size, parts).as_bytes()
+    try:
+        return zstandard.train_dictionary(size, parts).as_bytes()
+    except zstandard.ZstdError:  # too few texts to train on: they are the dictionary themselves
+        return b"".join(parts)[:size] or b" " * 8
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, importance: np.ndarray, ridge: float = 1.0) -> np.ndarray:
