@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.timewin import bucket_start
-from streamlens.operators import graph, joins, patterns, sketches
+from streamlens.operators import graph, joins, patterns, sketches, windows
 from streamlens.sources.tables import read_table
 
 COLS = ["login_id", "uid", "ip", "status", "ts"]
@@ -124,3 +124,25 @@ def shared_ip_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users linked by failing from the same address, as connected components."""
     fails = _logins(spark, data_dir).where(_is_fail() & F.col("ip").isNotNull()).select("uid", "ip")
     return graph.connected_components(fails, "uid", "ip")
+
+
+def burst_ip_rotation(spark: SparkSession, data_dir: str, within_s: int = 5, min_ips: int = 2) -> DataFrame:
+    """Bursts of failures that use at least ``min_ips`` addresses, a sign of credential stuffing.
+
+    In a burst each failure comes less than ``within_s`` after the one before;
+    the burst as a whole may last longer.
+    """
+    fails = _logins(spark, data_dir).where(_is_fail()).select("uid", "ip", "ts", "login_id")
+    bursts = windows.session_ids(fails, ["uid"], "ts", within_s - 1, ["ts", "login_id"], out="start_ts")
+    per = bursts.groupBy("uid", "start_ts").agg(
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_failures"), F.count_distinct("ip").alias("n_ips"))
+    return per.where(F.col("n_ips") >= F.lit(min_ips))
+
+
+BURST_IP_ROTATION_SQL = """
+WITH f AS (SELECT * FROM login_events WHERE status = 'fail'),
+m AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY uid ORDER BY ts, login_id) < 5 THEN 0 ELSE 1 END AS st FROM f),
+b AS (SELECT *, sum(st) OVER (PARTITION BY uid ORDER BY ts, login_id ROWS UNBOUNDED PRECEDING) AS burst FROM m)
+SELECT uid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_failures, count(DISTINCT ip) AS n_ips
+FROM b GROUP BY uid, burst HAVING count(DISTINCT ip) >= 2
+"""

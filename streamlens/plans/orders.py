@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.numeric import rounded_mean
 from streamlens.functions.timewin import bucket_start
 from streamlens.operators import patterns, readings, routing
+from streamlens.operators import sequence as seq_ops
 from streamlens.sources.tables import read_table
 
 PAY_WITHIN_S = 900
@@ -91,3 +92,41 @@ FROM c GROUP BY ts - ts % 600
 
 
 TIMEOUT_SIDE_OUTPUT_SQL = "SELECT * FROM (" + ORDER_TIMEOUTS_SQL + ") t WHERE info = 'time out'"
+
+
+def order_exceptions(spark: SparkSession, data_dir: str, within_s: int = PAY_WITHIN_S) -> DataFrame:
+    """Order events that need correction, with the first problem that applies.
+
+    A payment can lack a creation, repeat an earlier payment or come
+    ``within_s`` or more after the latest creation; a creation can be repeated.
+    A creation in the payment's own second counts as before it.
+    """
+    events = readings.once_per_delivery(
+        read_table(spark, data_dir, "order_events", ["order_id", "behavior", "ts", "event_seq"]).where(
+            F.col("behavior").isin("create", "pay")))
+    is_pay = F.col("behavior") == F.lit("pay")
+    rows, chunk = seq_ops.chunked(events.withColumn("is_pay", is_pay), ["order_id"], "ts")
+    order = ["ts", "is_pay", "event_seq"]
+    for behavior, out in (("create", "created_ts"), ("pay", "paid_ts")):
+        rows = seq_ops.last_nonnull(rows, ["order_id"], order, chunk,
+                                    F.when(F.col("behavior") == F.lit(behavior), F.col("ts")), out, inclusive=False)
+    problem = (
+        F.when(~F.col("is_pay"), F.when(F.col("created_ts").isNotNull(), F.lit("repeated_create")))
+        .when(F.col("created_ts").isNull(), F.lit("no_create"))
+        .when(F.col("paid_ts").isNotNull(), F.lit("repeated_pay"))
+        .when(F.col("ts") - F.col("created_ts") >= F.lit(within_s), F.lit("late_pay")))
+    return rows.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
+        "event_seq", "order_id", "behavior", "ts", "problem")
+
+
+ORDER_EXCEPTIONS_SQL = """
+WITH e AS (SELECT DISTINCT order_id, behavior, ts, event_seq FROM order_events WHERE behavior IN ('create', 'pay')),
+p AS (SELECT e.*,
+             (SELECT max(c.ts) FROM e c WHERE c.order_id = e.order_id AND c.behavior = 'create' AND c.ts <= e.ts) AS cts,
+             row_number() OVER (PARTITION BY order_id, behavior ORDER BY ts, event_seq) AS nth FROM e),
+x AS (SELECT event_seq, order_id, behavior, ts,
+             CASE WHEN behavior = 'create' THEN CASE WHEN nth > 1 THEN 'repeated_create' END
+                  WHEN cts IS NULL THEN 'no_create' WHEN nth > 1 THEN 'repeated_pay'
+                  WHEN ts - cts >= 900 THEN 'late_pay' END AS problem FROM p)
+SELECT * FROM x WHERE problem IS NOT NULL
+"""
