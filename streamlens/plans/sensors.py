@@ -489,23 +489,35 @@ ASCENDING_WATERMARK_MAX_SQL = _kept_sql(0, "(wm IS NULL OR e > wm)")
 LATE_DATA_WINDOW_MAX_SQL = _kept_sql(2, "(wm IS NULL OR wm < e + 60)")
 
 
+# 2200-01-01, later than any reading; a row stamped with it closes a bounded stream.
+END_OF_TIME = 7_258_118_400
+
+
 def sensor_watch_job(spark: SparkSession, data_dir: str, threshold: float = 10.0, silence_s: int = 60,
-                     delay: str = "2 seconds") -> DataFrame:
-    """Per-sensor user logic run live over the readings stream.
-
-    A stateful processor keeps each sensor's last reading, passes readings on
-    the ``main`` route, raises ``alarm`` rows on jumps and ``silent`` rows when
-    an event-time timer finds no reading for ``silence_s``.  The stream drains
-    what the table holds into a Parquet sink under the checkpoint folder, and
-    the sink's content is returned.
+                     delay: str = live.LATEST_DELIVERY) -> DataFrame:
+    """Per-sensor user logic run live over the readings stream, until the input ends.
+
+    A keyed processor passes readings on the ``main`` route, raises ``alarm``
+    rows on jumps and ``silent`` rows when a sensor sends nothing for
+    ``silence_s``.  Once the table is drained, an end marker moves event time
+    past every wait, so the last readings and silences come out too.  Results
+    lie under the checkpoint folder, one folder per route.
     """
     live.use_rocksdb_state(spark)
     base = os.path.join(require_checkpoint_dir(spark), f"sensor-watch-{uuid.uuid4().hex}")
-    stream = stream_table(spark, data_dir, "train_readings", ["id", "ts", "temp", "seq"])
-    query = live.run_to_parquet(live.sensor_watch(stream, threshold, silence_s, delay),
-                                os.path.join(base, "out"), os.path.join(base, "checkpoint"))
-    query.awaitTermination()
-    return spark.read.parquet(os.path.join(base, "out"))
+    sink, ends = os.path.join(base, "out"), os.path.join(base, "end")
+    schema = "id STRING, ts BIGINT, temp DOUBLE, seq BIGINT"
+    marker = spark.range(1).select(F.lit("").alias("id"), F.lit(END_OF_TIME).cast("bigint").alias("ts"),
+                                   F.lit(None).cast("double").alias("temp"), F.lit(-1).cast("bigint").alias("seq"))
+    marker.where(F.lit(False)).write.parquet(ends)
+    for closing in (False, True):
+        if closing:
+            marker.write.mode("append").parquet(ends)
+        stream = stream_table(spark, data_dir, "train_readings", COLS).unionByName(
+            spark.readStream.schema(schema).parquet(ends))
+        live.run_to_parquet(live.sensor_watch(stream, threshold, silence_s, delay), sink,
+                            os.path.join(base, "checkpoint"), partition_by="route").awaitTermination()
+    return spark.read.parquet(sink).select("route", "id", "seq", "ts", "temp", "emit_ts")
 
 
 def sensor_silence_gaps(spark: SparkSession, data_dir: str, silence_s: int = 60) -> DataFrame:

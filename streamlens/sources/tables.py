@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = 1 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -35,13 +37,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, columns: list[st
 
     The folder is watched with a file-name filter, so sibling tables are not
     read; the schema is taken from the table itself, never inferred per batch.
+    A micro-batch takes about ``BATCH_BYTES`` of files, so the rows of one key in
+    a batch stay bounded however large the table is.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     if _is_directory(spark, path):
-        stream = spark.readStream.schema(schema).parquet(path)
+        stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
     else:
-        stream = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        stream = (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).option("pathGlobFilter", f"{name}.parquet")
                   .parquet(data_dir))
     if columns:
         stream = stream.select(*columns)

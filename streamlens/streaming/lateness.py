@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamlens.operators import readings, windows
 from streamlens.operators.lateness import ALLOWED, ON_TIME, TOO_LATE
 
+SPREAD = 1024
 TAGGED_SCHEMA = "id STRING, ts BIGINT, temp DOUBLE, seq BIGINT, window_end BIGINT, wm BIGINT, status STRING"
 
 
@@ -45,7 +46,8 @@ def tag_late_rows(stream: DataFrame, size_s: int = 5, delay_s: int = 2, lateness
             yield out
 
     timed = stream.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", f"{delay_s} seconds")
-    return timed.groupBy("id").applyInPandasWithState(
+    # The watermark is the same for all rows, so any even spread will do.
+    return timed.withColumn("part", F.pmod(F.xxhash64("seq"), F.lit(SPREAD))).groupBy("part").applyInPandasWithState(
         tag, TAGGED_SCHEMA, "unused INT", "append", GroupStateTimeout.NoTimeout)
 
 

@@ -36,10 +36,10 @@ def test_separators_before_a_line_ending_are_kept(spark, end):
 
 def test_only_whole_json_objects_are_visits(spark):
     values = ['{"user_id":5}', ' {"user_id":"-3","url":7} ', "{}", '{"user_id":5} xyz', "{'user_id':5}", '{"user_id":5},{"user_id":6}',
-              "5", "null", "", "[1]", '{"user_id":', None, '{"user_id":"5\\n"}']
+              "5", "null", "", "[1]", '{"user_id":', None, '{"user_id":"5\\n"}', '{"user_id":-3}']
     rows = decode_visits(spark.createDataFrame([(i, None if v is None else v.encode()) for i, v in enumerate(values)], "i int, value binary")).orderBy("i").collect()
-    assert [r.good for r in rows] == [True] * 3 + [False] * 9 + [True]
-    assert [r.user_id for r in rows[:3]] + [rows[-1].user_id] == [5, -3, None, None]
+    assert [r.good for r in rows] == [True] * 3 + [False] * 9 + [True] * 2
+    assert [r.user_id for r in rows[:3] + rows[-2:]] == [5, None, None, None, -3]
 
 
 def test_a_far_off_time_leaves_the_hot_key_split(spark):
