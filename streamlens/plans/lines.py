@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from streamlens.functions.lines import parse_lines
 from streamlens.functions.timewin import bucket_start
 from streamlens.operators import lateness, readings, routing, windows
-from streamlens.sources import kafka
+from streamlens.session import scratch_path
+from streamlens.sources import files, kafka
 from streamlens.sources.tables import read_table
 
 # The parse rule in SQL, shared by the reference queries below: fields after
@@ -79,9 +80,18 @@ INGESTED_LINES_SQL = ("WITH " + _PARSED_CTE +
 
 
 def hot_lines_csv_table(spark: SparkSession, data_dir: str, threshold: float = 38.0) -> DataFrame:
-    """Readings hotter than ``threshold`` among the parsed lines: ``id, ts, temp``."""
-    good = _parsed(spark, data_dir).where(F.col("valid"))
-    return good.where(F.col("temp") > F.lit(threshold)).select("id", "ts", "temp")
+    """Readings hotter than ``threshold``, inserted from one CSV table into another: ``id, ts, temp``.
+
+    The good lines lie in a CSV folder that the table ``line_readings`` is
+    declared over; the query's result is appended to the table ``hot_readings``.
+    """
+    folder = scratch_path(spark, "csv-tables")
+    schema = "id STRING, ts BIGINT, temp DOUBLE"
+    for name in ("line_readings", "hot_readings"):
+        files.create_csv_table(spark, name, schema, f"{folder}/{name}")
+    _parsed(spark, data_dir).where(F.col("valid")).select("id", "ts", "temp").write.insertInto("line_readings")
+    files.insert_into(spark, "hot_readings", f"SELECT id, ts, temp FROM line_readings WHERE temp > {float(threshold)!r}D")
+    return spark.table("hot_readings")
 
 
 HOT_LINES_CSV_TABLE_SQL = "WITH " + _PARSED_CTE + "SELECT id, ts, temp FROM g WHERE reason = 'ok' AND temp > 38.0"

@@ -80,9 +80,10 @@ STREAM_SQL_FILTER_SQL = "SELECT id, ts, temp FROM train_readings WHERE id = 'trn
 
 
 def table_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with an event-time column ``rt`` and a 5 s watermark declared on it."""
+    """The table ``timed_readings``: readings with event time ``rt`` and a 5 s watermark on it."""
     df = _readings(spark, data_dir, ["id", "ts", "temp"])
-    return df.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", "5 seconds")
+    live.with_event_time(df, "5 seconds").createOrReplaceTempView("timed_readings")
+    return spark.table("timed_readings")
 
 
 TABLE_EVENT_TIME_SQL = "SELECT id, ts, temp, make_timestamp(ts * 1000000) AS rt FROM train_readings"

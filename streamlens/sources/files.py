@@ -23,29 +23,17 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False,
     return reader.load(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, streaming: bool = False,
-             sep: str = ",", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Typed rows from headerless CSV files; the schema is given, never inferred."""
-    if not streaming:
-        return spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path)
-    reader = spark.readStream.schema(schema).option("sep", sep).option("header", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(path)
-
-
 def create_csv_table(spark: SparkSession, name: str, schema_ddl: str, path: str, sep: str = ",") -> None:
-    """Declare table ``name`` with ``schema_ddl`` over the CSV folder ``path``."""
+    """Declare table ``name`` with ``schema_ddl`` over the CSV folder ``path``.
+
+    Fields are read as they were written: spaces, quotes and backslashes survive.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS (sep '{sep}', header 'false') "
+    spark.sql(f"CREATE TABLE {name} ({schema_ddl}) USING csv OPTIONS (sep '{sep}', header 'false', escape '\"', "
+              f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
               f"LOCATION '{path}'")
 
 
 def insert_into(spark: SparkSession, target: str, query: str) -> None:
     """Append the result of SQL ``query`` to table ``target``."""
     spark.sql(f"INSERT INTO {target} {query}")
-
-
-def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "append") -> None:
-    """Write one text line per row of ``column``."""
-    df.select(column).write.mode(mode).text(path)

@@ -15,7 +15,7 @@ with ``dedupe_by_position``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.lines import parse_lines
@@ -80,10 +80,16 @@ def dedupe_by_position(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
-def keyed_json(df: DataFrame, key_cols: list[str], value_cols: list[str] | None = None) -> DataFrame:
-    """Key and value as JSON objects, ready for an upsert (log-compacted) topic."""
-    value_cols = value_cols or df.columns
-    return df.select(F.to_json(F.struct(*key_cols)).alias("key"), F.to_json(F.struct(*value_cols)).alias("value"))
+def keyed_json(df: DataFrame, key_cols: list[str], value_cols: list[str] | None = None,
+               deleted: Column | None = None) -> DataFrame:
+    """Key and value as JSON objects, ready for an upsert (log-compacted) topic.
+
+    Rows where ``deleted`` is true get a null value, which deletes their key.
+    """
+    value = F.to_json(F.struct(*(value_cols or df.columns)))
+    if deleted is not None:
+        value = F.when(~F.coalesce(deleted, F.lit(False)), value)
+    return df.select(F.to_json(F.struct(*key_cols)).alias("key"), value.alias("value"))
 
 
 def decode_csv_values(messages: DataFrame) -> DataFrame:

@@ -26,10 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df
 
 
-def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Expose tables as temporary views under their own names, for SQL jobs."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` to a table partitioned by ``column``, replacing only the partitions it has rows for.
+
+    A job that works in whole hours can run again without losing or repeating rows.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -4,11 +4,12 @@ Kafka-shaped frames and CSV tables."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from streamlens.operators import routing
-from streamlens.sources import files, jdbc, kafka
+from streamlens.sources import files, jdbc, kafka, tables
 from streamlens.streaming import jobs
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -46,7 +47,11 @@ def test_partitioned_snapshot_reads_each_row_once(spark, tmp_path):
     users = spark.createDataFrame([(i, f"u{i}") for i in range(1, 101)], "id BIGINT, name STRING")
     users.write.jdbc(url, "USERS", properties=DERBY)
     lo, hi = jdbc.key_bounds(spark, url, "USERS", "id", DERBY)
-    snaps = jdbc.snapshot_union(lambda: jdbc.read_partitioned(spark, url, "USERS", "id", lo, hi + 1, 4, DERBY), 3)
+    started = time.monotonic()
+    jdbc.poll_snapshots(lambda: jdbc.read_partitioned(spark, url, "USERS", "id", lo, hi + 1, 4, DERBY), 3, 1.0,
+                        lambda snapshot, _: snapshot.write.mode("append").parquet(str(tmp_path / "polls")))
+    assert time.monotonic() - started >= 2
+    snaps = spark.read.parquet(str(tmp_path / "polls"))
     counts = {r["snapshot_id"]: r["n"] for r in snaps.groupBy("snapshot_id").agg(F.count_distinct("id").alias("n"))
               .collect()}
     assert counts == {1: 100, 2: 100, 3: 100}
@@ -91,6 +96,26 @@ def test_ingest_stream_splits_good_and_bad_lines(spark, tmp_path):
     assert sorted(r["line_no"] for r in good.collect()) == [1, 3]
     assert sorted({str(r["hour_start"]) for r in good.collect()}) == ["1970-01-01 01:00:00", "1970-01-01 02:00:00"]
     assert [r["line_no"] for r in spark.read.parquet(bad).collect()] == [2]
+    # Batch 0 again, as after a crash between its output and its commit.
+    jobs.ingest_lines_stream(stream, typed, bad, str(tmp_path / "ckpt-lost")).awaitTermination()
+    assert spark.read.parquet(typed).count() == 2 and spark.read.parquet(bad).count() == 1
+
+
+def test_replaced_partitions_leave_other_hours(spark, tmp_path):
+    path = str(tmp_path / "hours")
+    tables.replace_partitions(spark.createDataFrame([(1, 0), (2, 1)], "n INT, hour INT"), path, "hour")
+    for _ in range(2):
+        tables.replace_partitions(spark.createDataFrame([(3, 1)], "n INT, hour INT"), path, "hour")
+    assert sorted(r["n"] for r in spark.read.parquet(path).collect()) == [1, 3]
+
+
+def test_upsert_statement_follows_the_database():
+    quoted = {"name": "`name`", "ver": "`ver`", "age": "`age`"}
+    assert jdbc.upsert_statement("jdbc:mysql://db/x", "w", "s", quoted, ["name"], {"name"}, "ver") == (
+        "INSERT INTO w (`name`, `ver`, `age`) SELECT `name`, `ver`, `age` FROM s ON DUPLICATE KEY UPDATE "
+        "`age` = IF(VALUES(`ver`) > w.`ver`, VALUES(`age`), w.`age`), "
+        "`ver` = IF(VALUES(`ver`) > w.`ver`, VALUES(`ver`), w.`ver`)")
+    assert jdbc.upsert_statement("jdbc:postgresql://db/x", "w", "s", quoted, ["name"], set(), None).startswith("MERGE INTO w t")
 
 
 def test_kafka_frames(spark):
@@ -136,6 +161,8 @@ def test_keyed_json_and_csv_value_decoding(spark):
     msg = kafka.keyed_json(rows, ["user_id"]).collect()[0]
     assert msg["key"] == '{"user_id":7}'
     assert msg["value"] == '{"user_id":7,"behavior":"view","url":3}'
+    gone = kafka.keyed_json(rows, ["user_id"], deleted=F.col("behavior") == "view").first()
+    assert (gone["key"], gone["value"]) == ('{"user_id":7}', None)
     values = spark.createDataFrame([(1, bytearray(b"s,10,1.5")), (2, bytearray(b"bad")), (3, None)],
                                    "offset BIGINT, value BINARY")
     decoded = [(r["offset"], r["id"], r["ts"], r["temp"]) for r in kafka.decode_csv_values(values).collect()]
