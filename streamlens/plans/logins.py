@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.timewin import bucket_start
-from streamlens.operators import graph, joins, patterns, sketches, windows
+from streamlens.operators import graph, joins, patterns, windows
 from streamlens.sources.tables import read_table
 
 COLS = ["login_id", "uid", "ip", "status", "ts"]
@@ -106,11 +106,10 @@ FROM login_events WHERE status = 'fail' AND ip IS NOT NULL GROUP BY ip, ts - ts
 
 def distinct_ips_per_user_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and hour: events with an address, and the number of distinct addresses."""
-    df = _logins(spark, data_dir).where(F.col("ip").isNotNull()).withColumn("hour", bucket_start("ts", 3600))
-    events = df.groupBy("uid", "hour").agg(F.count(F.lit(1)).alias("n_events"))
-    ips = sketches.exact_distinct_counts(df, ["uid", "hour"], "ip", "est_ips")
-    return events.join(ips, ["uid", "hour"]).select(
-        "uid", F.timestamp_seconds("hour").alias("hour_start"), "n_events", "est_ips")
+    df = _logins(spark, data_dir).where(F.col("ip").isNotNull())
+    per_ip = df.groupBy("uid", bucket_start("ts", 3600).alias("hour"), "ip").agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_ip.groupBy("uid", "hour").agg(F.sum("n").alias("n_events"), F.count(F.lit(1)).alias("est_ips"))
+    return per_hour.select("uid", F.timestamp_seconds("hour").alias("hour_start"), "n_events", "est_ips")
 
 
 DISTINCT_IPS_PER_USER_HOUR_SQL = """

@@ -113,8 +113,15 @@ def _with_rt(df: DataFrame) -> DataFrame:
 
 
 def sliding_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hottest reading per sensor over windows of 5 s every 2 s."""
-    return windows.hottest_per_window(_with_rt(_usable(spark, data_dir)), "id", "rt", "5 seconds", "2 seconds")
+    """Hottest reading per sensor over windows of 5 s every 2 s.
+
+    The best reading of each second is found first, so only that one is copied
+    into the windows that overlap.  Repeated deliveries cannot change it.
+    """
+    usable = _readings(spark, data_dir).where(readings.has_temp("temp"))
+    best = usable.groupBy("id", "ts").agg(windows.top_row("temp", "seq", ["temp", "seq"]).alias("top")).select(
+        "id", "ts", "top.temp", "top.seq")
+    return windows.hottest_per_window(_with_rt(best), "id", "rt", "5 seconds", "2 seconds")
 
 
 SLIDING_WINDOW_MAX_SQL = """
@@ -129,7 +136,8 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 5)
 
 def session_window_max(spark: SparkSession, data_dir: str, gap_s: int = 5) -> DataFrame:
     """Hottest reading per sensor session; sessions close after ``gap_s`` without readings."""
-    df = windows.session_ids(_usable(spark, data_dir), ["id"], "ts", gap_s, ["ts", "seq"])
+    usable = _readings(spark, data_dir).where(readings.has_temp("temp"))  # copies change no session
+    df = windows.session_ids(usable, ["id"], "ts", gap_s, ["ts", "seq"])
     grouped = df.groupBy("id", "session_start").agg(
         F.max("ts").alias("last_ts"), windows.top_row("temp", "seq", ["ts", "temp", "seq"]).alias("top"))
     return grouped.select(
@@ -165,11 +173,18 @@ FROM r GROUP BY id, ts - ts % 10
 
 
 def group_slide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and hottest usable temperature per sensor over 10 s windows every 2 s."""
-    df = _with_rt(readings.once_per_delivery(_readings(spark, data_dir)))
-    stats = windows.window_stats(df, "id", "rt", "10 seconds", "2 seconds")
+    """Readings and hottest usable temperature per sensor over 10 s windows every 2 s.
+
+    All readings of one 2 s step share their windows, so they are combined
+    before they are copied into them.
+    """
+    df = readings.once_per_delivery(_readings(spark, data_dir))
+    steps = df.groupBy("id", bucket_start("ts", 2).alias("ts")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(~F.isnan("temp"), F.col("temp"))).alias("temp"))
+    stats = _with_rt(steps).groupBy("id", F.window("rt", "10 seconds", "2 seconds").alias("w")).agg(
+        F.sum("n").alias("cnt"), F.max("temp").alias("max_temp"))
     return stats.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "cnt", F.col("max_value").alias("max_temp"))
+                        "cnt", "max_temp")
 
 
 GROUP_SLIDE_SQL = """
@@ -351,16 +366,16 @@ SELECT id, seq, false AS is_add, pm AS max_temp FROM p WHERE temp > pm
 def sensor_minute_health(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Per sensor and minute: counts, missing values, temperature range and mean, and jump alarms."""
     df = readings.once_per_delivery(_readings(spark, data_dir))
-    found = alarms.jump_alarms(df.where(readings.has_temp("temp")), threshold).select(
-        "seq", F.lit(1).alias("__alarm"))
-    marked = df.join(found, "seq", "left")
     usable = F.when(readings.has_temp("temp"), F.col("temp"))
+    rows, chunk = seq_ops.chunked(df, ["id"], "ts")
+    marked = seq_ops.last_nonnull(rows, ["id"], ["ts", "seq"], chunk, usable, "last_temp", inclusive=False)
+    jumped = F.abs(usable - F.col("last_temp")) >= F.lit(threshold)
     per_minute = marked.groupBy("id", bucket_start("ts", 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count(F.when(~readings.has_temp("temp"), F.lit(1))).alias("n_missing"),
         F.min(usable).alias("min_temp"), F.max(usable).alias("max_temp"),
         rounded_mean(usable, 4).alias("avg_temp"),
-        F.count("__alarm").alias("n_alarms"))
+        F.count_if(jumped).alias("n_alarms"))
     return per_minute.select("id", F.timestamp_seconds("minute").alias("minute_start"), "n_readings", "n_missing",
                              "min_temp", "max_temp", "avg_temp", "n_alarms")
 
