@@ -42,6 +42,7 @@ FREQUENT = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20250602).integers(0, 2**64, 256, dtype=np.uint64)
+#: Bits of an anchor's hash that give way to its place.
 _LOW = np.uint64(0xFFFFFFFF)
 #: ``shared`` has bit 1 if another string has the same first symbol only, bit 2 if one is equal.
 _ENTRY = np.dtype([("key", "<i8"), ("start", "<u4"), ("more", "u1"), ("shared", "u1")])
@@ -107,24 +108,34 @@ def _single(text: bytes, ranges: np.ndarray) -> tuple[np.ndarray, ...]:
 
 # --- runs
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first byte of every value, then every second byte and so on: equal bytes meet, and exchanges compress them."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: np.dtype, n: int, at: int) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T).reshape(-1).view(kind)
+
+
 def _pack(symbols: np.ndarray, entries: np.ndarray) -> bytes:
     """A sorted run, front-coded: what each string shares with the one before, then only its other symbols."""
     same = symbols[1:] == symbols[:-1]
     shared = np.zeros(len(symbols), np.uint8)
     shared[1:] = same[:, 0] + (same[:, 0] & same[:, 1])
-    return b"".join([len(symbols).to_bytes(4, "little"), shared.tobytes(), entries.tobytes(),
-                     symbols[shared < 1, 0].tobytes(), symbols[shared < 2, 1].astype(np.uint32).tobytes()])
+    return b"".join([len(symbols).to_bytes(4, "little"), shared.tobytes(), _planes(entries),
+                     _planes(symbols[shared < 1, 0]), _planes(symbols[shared < 2, 1])])
 
 
 def _unpack(run: bytes) -> tuple[list[int], list[list[int]], np.ndarray]:
     n = int.from_bytes(run[:4], "little")
     shared = np.frombuffer(run, np.uint8, n, 4)
-    entries = np.frombuffer(run, _ENTRY, n, 4 + n)
+    entries = _from_planes(run, _ENTRY, n, 4 + n)
     symbols, at = np.zeros((n, 2), np.uint64), 4 + n + n * _ENTRY.itemsize
-    for column, kind in enumerate((np.uint64, np.uint32)):
+    for column in range(2):
         # A symbol left out is that of the last string that had one.
         has = shared <= column
-        coded = np.frombuffer(run, kind, has.sum(), at)
+        coded = _from_planes(run, np.uint64, int(has.sum()), at)
         symbols[:, column] = coded[np.cumsum(has) - 1]
         at += coded.nbytes
     return shared.tolist(), symbols.tolist(), entries
@@ -134,11 +145,12 @@ def runs(symbols: np.ndarray, entries: np.ndarray, ranges: int, least: int) -> t
     """Sorted runs by range, and the entries that are settled inside this run.
 
     Of strings that are equal, the first travels, marked as shared, and the
-    others are settled.  The second symbol keeps 32 bits.  Where one shared symbol counts (``least``), strings
-    that share it meet in one range, but for the many of a frequent symbol:
-    they are known to repeat it, and may miss an equal string elsewhere.
+    others are settled.  Both symbols keep all their bits: where many texts go
+    on differently after a common passage, the second alone tells them apart.
+    Where one shared symbol counts (``least``), strings that share it meet in
+    one range, but for the many of a frequent symbol: they are known to repeat
+    it, and may miss an equal string elsewhere.
     """
-    symbols[:, 1] &= _LOW
     order = np.lexsort((symbols[:, 1], symbols[:, 0]))
     symbols, entries = symbols[order], entries[order]
     same = symbols[1:] == symbols[:-1]
