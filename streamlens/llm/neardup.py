@@ -19,7 +19,12 @@ Bands of coordinates propose pairs:
   proportion to its size, around the document that the others derive from;
 * the share of equal coordinates settles clear pairs; the others are compared
   exactly, on their whole texts: first those with the centre of a bucket, then
-  those that are not in one class by then.
+  those that are not in one class by then;
+* documents of a large bucket that are still in different classes may never
+  have met.  Two similar ones share a shingle among their rarest, early enough
+  in both that what follows can make up the overlap they need.  A join on those
+  shingles finds all such pairs, without pairing what has only a template in
+  common.
 
 Classes are the connected components of the similar pairs.
 """
@@ -34,7 +39,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from streamlens.llm.words import words
 from streamlens.operators.graph import connected_components
@@ -91,23 +96,26 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(shared / max(len(a) + len(b) - shared, 1))
 
 
+def regions(flat: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """A hash for every unit of weight: the n-th occurrence of a shingle in a document is a region of its own."""
+    new = np.ones(len(flat), bool)
+    new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
+    at = np.arange(len(flat))
+    occurrence = at - np.maximum.accumulate(np.where(new, at, 0))
+    return _mix(flat + occurrence.astype(np.uint64) * _GOLDEN)
+
+
 def signatures(documents: list[np.ndarray]) -> np.ndarray:
     """A row of ``COORDINATES`` values for each sorted, non-empty shingle array."""
     out = np.zeros((len(documents), COORDINATES), np.uint32)
     sizes = np.array([len(d) for d in documents])
-    # The n-th occurrence of a shingle is a region of its own.
-    flat = np.concatenate(documents)
     owner = np.repeat(np.arange(len(documents)), sizes)
-    new = np.ones(len(flat), bool)
-    new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
-    at = np.arange(len(flat))
-    occurrence = at - np.maximum.accumulate(np.where(new, at, 0))
-    regions = _mix(flat + occurrence.astype(np.uint64) * _GOLDEN)
+    hit = regions(np.concatenate(documents), owner)
     until = (COORDINATES * np.log(COORDINATES) + 2 * COORDINATES) / sizes
     todo = np.ones(len(documents), bool)
     while todo.any():
         chosen = todo[owner]
-        state, of, time = regions[chosen], owner[chosen], np.zeros(chosen.sum())
+        state, of, time = hit[chosen], owner[chosen], np.zeros(chosen.sum())
         found = []
         while len(state):
             state = _mix(state + _GOLDEN)
@@ -183,6 +191,13 @@ def _text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
                      dtype="float64")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _text_regions(texts: pd.Series) -> pd.Series:
+    hashes = _WordHashes()
+    found = (shingles(words(x), hashes) for x in texts)
+    return pd.Series([regions(x, np.zeros(len(x), np.int8)).view(np.int64) for x in found], dtype=object)
+
+
 def _proposed_pairs(bands: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` to compare, from rows ``(id, band)``; ``central`` if one leads a bucket of both."""
     bucket = Window.partitionBy("band")
@@ -205,6 +220,48 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.where(_text_similarity("ta", "tb") >= SIMILARITY).select("a", "b")
 
 
+def _unmet(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows ``(id, g)`` of documents in buckets too large for all to meet, whose members are in several groups ``g``."""
+    bands = signed.join(groups.toDF("id", "g"), "id", "left").select(
+        "id", F.coalesce("g", "id").alias("g"), F.explode("bands").alias("band"))
+    mixed = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("g").alias("low"), F.max("g").alias("high"))
+    # The first meets all others, and each of the rest as many as NEIGHBOURS after it.
+    mixed = mixed.where((F.col("n") > NEIGHBOURS + 2) & (F.col("low") < F.col("high")))
+    return bands.join(mixed, "band", "left_semi").select("id", "g").distinct()
+
+
+def _pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` in different groups that can be similar, from rows ``(id, g, regions)``.
+
+    Regions are ordered alike in all documents: those of one group only, which
+    no such pair shares, then the rarer ones first.  If the first region that a
+    pair shares has ``left`` regions from it on in one document, they overlap in
+    no more than that, which bounds the size of the other document.
+    """
+    each = sets.select("id", "g", F.size("regions").alias("size"), F.explode("regions").alias("region"))
+    weight = sets.groupBy("g").agg(F.count(F.lit(1)).alias("weight"))
+    across = each.join(weight, "g").groupBy("region").agg(
+        F.count(F.lit(1)).alias("n"), F.min("g").alias("low"), F.max("g").alias("high"),
+        F.max(F.struct("weight", "g"))["g"].alias("main")).where("low < high")
+    ordered = each.join(across, "region").groupBy("id", "g", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "region", "main"))).alias("found"))
+    # The smaller document of a pair has at least SIMILARITY times the size of the other.
+    early = F.floor(F.size("found") - SIMILARITY * F.col("size") + 1e-6).cast("int") + 1
+    places = ordered.where(early > 0).select("id", "g", "size", F.size("found").alias("shared"),
+                                             F.posexplode(F.slice("found", F.lit(1), early)).alias("at", "of"))
+    left = F.col("shared") - F.col("at")
+    places = places.select("id", "g", "size", "of.region", (F.col("g") == F.col("of.main")).alias("main"),
+                           (left * (1 + SIMILARITY) / SIMILARITY - F.col("size") + 1e-6).alias("largest"))
+    # Members of a region's main group need not meet each other.
+    small = places.where("largest >= size").withColumn("with_main", F.explode(
+        F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    a, b = small.alias("a"), places.alias("b")
+    return a.join(b, (F.col("a.region") == F.col("b.region")) & (F.col("a.with_main") == F.col("b.main"))
+                  & (F.col("a.g") != F.col("b.g")) & (F.col("a.size") <= F.col("b.size"))
+                  & (F.col("b.size") <= F.col("a.largest")) & (F.col("a.size") <= F.col("b.largest"))).select(
+        F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Rows ``(node, group_id)`` of all documents in a link."""
     both = links.unionByName(links.select(F.col("b").alias("a"), "b"))
@@ -237,8 +294,14 @@ def classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     groups = _components(links)
     apart = (close.where(~clear & ~F.col("central")).join(groups.toDF("a", "ga"), "a", "left")
              .join(groups.toDF("b", "gb"), "b", "left").where("coalesce(ga, a) != coalesce(gb, b)").select("a", "b"))
-    groups = _components(links.unionByName(_compared(apart, docs)))
-    discard(close, links)
+    more = materialize(_compared(apart, docs), "links")
+    groups = _components(links.unionByName(more))
+    sets = materialize(_unmet(first, groups).join(docs, "id").select("id", "g", _text_regions("text").alias("regions"))
+                       .dropDuplicates(["id"]), "unmet-documents")
+    late = materialize(_compared(_pairs_by_rare_shingles(sets), docs), "links")
+    if not late.isEmpty():
+        groups = _components(links.unionByName(more).unionByName(late))
+    discard(close, links, more, sets, late)
     return (signed.select("id", "same").distinct().join(nodes, "same").join(groups, "node", "left")
             .groupBy("id").agg(F.min(F.coalesce("group_id", "node")).alias("class_id"))
             .withColumnRenamed("id", id))

@@ -121,6 +121,23 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id for r in neardup.keep_one(docs).collect()} == set(label)
 
 
+def test_pairs_on_a_common_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "NEIGHBOURS", 0)  # a small table then has buckets in which not all meet
+    rng = random.Random(8)
+    template, texts = sentence(rng, 350, 10**6), []
+    for i in range(150):
+        own, start = sentence(rng, 40, 10**6), sentence(rng, 10, 10**6)
+        texts.append(f"{template} {start} {own}")
+        if i % 5 == 0:  # one in five has a near copy
+            texts.append(f"{template} {start} {sentence(rng, 40, 10**6)}")
+    hashes = neardup._WordHashes()
+    sets = [neardup.shingles(neardup.words(t), hashes) for t in texts]
+    pairs = {(i, j) for j in range(len(texts)) for i in range(j) if neardup.similarity(sets[i], sets[j]) >= 0.8}
+    assert len(pairs) == 30
+    found = neardup.classes(documents(spark, texts)).where("doc_id != class_id").collect()
+    assert {(r.class_id, r.doc_id) for r in found} == pairs
+
+
 def test_classes_of_nothing(spark):
     assert neardup.classes(documents(spark, [])[["doc_id", "text"]]).count() == 0
 
