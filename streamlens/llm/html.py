@@ -9,7 +9,9 @@ extracted again with its host's winning path, or, where it lacks that path,
 with its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
-are told by their tags and by words in their class, id and role.
+are told by their tags and by words in their class, id and role.  Such a word can
+also describe a wrapper ("has-sidebar") or a chapter ("related-work"), so a
+container goes by its words only if the text inside agrees.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
@@ -41,44 +44,70 @@ _BOILERPLATE_WORDS = frozenset(
     "notice notices popup modal overlay newsletter subscribe subscription sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs header masthead footer comment comments disqus replies respond share sharing social related recommended "
     "widget toolbar pagination pager login search complementary contentinfo".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+_LINK_WORDS = frozenset("related recommended".split())
 _NEVER_BOILERPLATE = frozenset("html body main article".split())
+#: A container with this share of a page's running text is its content, whatever its names say:
+#: if a boilerplate word is only part of a name, and if it is a whole name or means comments.
+_CONTENT_SHARE, _SURE_SHARE = 0.5, 0.9
 
 
 class _Element:
-    __slots__ = ("tag", "path", "good", "total", "dropped")
+    __slots__ = ("tag", "path", "parent", "good", "total", "dropped", "marks", "sure")
 
-    def __init__(self, tag: str, path: str, dropped: bool):
-        self.tag, self.path, self.dropped = tag, path, dropped
+    def __init__(self, tag: str, path: str, parent: int = 0, dropped: bool = False,
+                 marks: frozenset[str] = frozenset(), sure: bool = False):
+        self.tag, self.path, self.parent, self.dropped, self.marks, self.sure = tag, path, parent, dropped, marks, sure
         self.good = self.total = 0
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """Generalised name of an element, and whether it is boilerplate."""
-    words, names = set(), ""
+def _label(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
+    """Generalised name of an element, its boilerplate words, and whether one is a whole name or means comments."""
+    words, whole, names = set(), set(), ""
     for match in _ATTRIBUTE.finditer(attributes):
         value = (match[2] or match[3] or match[4] or "").lower()
         words.update(re.split(r"[^a-z]+", value))
+        whole.update(value.split())
         if match[1].lower() == "class":
             names = "".join("." + re.sub(r"\d+", "0", name) for name in value.split())
-    return tag + names, tag in _BOILERPLATE_TAGS or tag not in _NEVER_BOILERPLATE and not words.isdisjoint(_BOILERPLATE_WORDS)
+    marks = frozenset() if tag in _NEVER_BOILERPLATE else _BOILERPLATE_WORDS & words
+    return tag + names, marks, not marks.isdisjoint(whole | _COMMENT_WORDS)
+
+
+def _drop_marked(elements: list[_Element], found: list[tuple[tuple[int, ...], str, int]]) -> None:
+    """Drop the containers whose boilerplate words hold true, with all inside."""
+    running, length, articles = [0] * len(elements), [0] * len(elements), [0] * len(elements)
+    for around, text, plain in found:
+        if not elements[around[-1]].dropped:
+            for at in around:
+                running[at] += plain
+                length[at] += len(text)
+    inside = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[e.parent] or elements[e.parent].tag in ("article", "main")
+        at = e.parent
+        while at and e.tag in ("article", "main") and elements[at].tag not in ("article", "main"):
+            articles[at] += 1
+            at = elements[at].parent
+    for i, e in enumerate(elements[1:], 1):
+        content = running[i] > (_SURE_SHARE if e.sure else _CONTENT_SHARE) * running[0]
+        if not e.sure:
+            # Several articles are teasers; a chapter has running text, a list of other pages has links.
+            content |= articles[i] == 1 or inside[i] and e.marks <= _LINK_WORDS and 2 * running[i] > length[i]
+        e.dropped |= elements[e.parent].dropped or bool(e.marks) and not content
 
 
 def parse(page: str) -> tuple[list[_Element], list[tuple[tuple[int, ...], str]]]:
     """Containers of a page, and its kept blocks with the containers around each."""
     elements = [_Element("", "", False)]
-    stack, blocks, pieces = [0], [], []
+    stack, found, pieces = [0], [], []
     link = linked = 0
 
     def end_block() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", "".join(pieces)).strip() if pieces else ""
         if text:
-            dropped = elements[stack[-1]].dropped
-            for at in stack:
-                elements[at].total += len(text)
-                elements[at].good += 0 if dropped else max(0, len(text) - linked)
-            if not dropped:
-                blocks.append((tuple(stack), text))
+            found.append((tuple(stack), text, max(0, len(text) - linked)))
         pieces.clear()
         linked = 0
 
@@ -99,10 +128,11 @@ def parse(page: str) -> tuple[list[_Element], list[tuple[tuple[int, ...], str]]]
         elif tag in _CONTAINERS:
             end_block()
             if not token[2]:
-                name, dropped = _label(tag, token[4])
-                parent = elements[stack[-1]]
+                name, marks, sure = _label(tag, token[4])
+                above = stack[-1]
                 stack.append(len(elements))
-                elements.append(_Element(tag, f"{parent.path}/{name}", dropped or parent.dropped))
+                elements.append(_Element(tag, f"{elements[above].path}/{name}", above,
+                                         tag in _BOILERPLATE_TAGS or elements[above].dropped, marks, sure))
             else:
                 opened = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), None)
                 if opened:
@@ -111,6 +141,16 @@ def parse(page: str) -> tuple[list[_Element], list[tuple[tuple[int, ...], str]]]
     if done < len(page):
         pieces.append(unescape(page[done:]))
     end_block()
+    if any(e.marks for e in elements):
+        _drop_marked(elements, found)
+    blocks = []
+    for around, text, plain in found:
+        dropped = elements[around[-1]].dropped
+        for at in around:
+            elements[at].total += len(text)
+            elements[at].good += 0 if dropped else plain
+        if not dropped:
+            blocks.append((around, text))
     return elements, blocks
 
 
