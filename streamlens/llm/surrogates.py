@@ -24,14 +24,17 @@ _MALE = r"Mr\.?|Sir|Herrn?|Monsieur|Señor|Sr\.|Signor|г-н|господин"
 _FEMALE = r"Mrs\.?|Ms\.?|Miss|Madam|Frau|Madame|Mme|Señora|Sra\.|Signora|г-жа|госпожа"
 _TITLE = rf"(?:{_MALE}|{_FEMALE}|Dr\.?|Prof\.?)[  ]"
 _CREDENTIAL = r"(?i:password|passwd|secret|token|api[_-]?key)[ ]?[=:][ ]?[\"']?"
+#: A password has a digit or a sign inside, which the word after "secret:" in a sentence has not, or is long.
+_PASSWORD = (r"(?:(?=[^\s\"'<>]*(?:\d|[!@#$%^&*?+=_~|][^\s\"'<>]))[^\s\"'<>]{3,}[^\s\"'<>.,;:)]"
+             r"|[A-Za-z0-9+/_-]{12,})")
 _PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
-    rf"(?<![\p{{L}}\p{{N}}]){_CREDENTIAL}[A-Za-z0-9+/_-]{{12,}}",
+    rf"(?<![\p{{L}}\p{{N}}]){_CREDENTIAL}{_PASSWORD}",
     r"(?<![A-Z0-9])AKIA[A-Z0-9]{16}(?![A-Z0-9])",
     r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?!\d)",
     r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    r"(?<![\p{L}\p{N}+])\+\d{8,15}(?!\d)",
+    r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[  ./-]?(?:\(\d{1,4}\)[ ]?)?\d){6,12}(?!\d)",
     r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     rf"(?<![\p{{L}}\p{{N}}]){_TITLE}\p{{Lu}}[\p{{L}}'-]+(?:[ ]\p{{Lu}}[\p{{L}}'-]+)?",
 )
@@ -60,8 +63,8 @@ def _entity(value: Column) -> Column:
     head = F.regexp_extract(value, _HEAD, 0)
     core = F.substring(value, F.length(head) + 1, F.length(value))
     digits = F.regexp_replace(core, r"\D", "")
-    kind = (F.when(value.rlike("@"), "mail").when(value.rlike(f"^{_TITLE}"), "name")
-            .when(value.rlike(f"^(?:{_CREDENTIAL}|AKIA)"), "secret").when(value.rlike(r"^\d+\.\d+\.\d+\.\d{1,3}$"), "address")
+    kind = (F.when(value.rlike(f"^{_CREDENTIAL}"), "secret").when(value.rlike("@"), "mail").when(value.rlike(f"^{_TITLE}"), "name")
+            .when(value.rlike("^AKIA"), "secret").when(value.rlike(r"^\d+\.\d+\.\d+\.\d{1,3}$"), "address")
             .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), "identity").when(value.rlike(r"^\d[\d -]{12,}$"), "card").otherwise("phone"))
     gender = F.when(head.rlike(f"^(?:{_MALE})[  ]"), "m").when(head.rlike(f"^(?:{_FEMALE})[  ]"), "f").otherwise("n")
     key = (F.when(kind == "mail", F.lower(core)).when(kind == "name", F.concat(gender, F.lit("|"), F.lower(core)))
@@ -120,7 +123,9 @@ def _surrogate(kind: Column, key: Column, attempt: int, secret: str) -> Column:
     full = F.when(name.contains(" "), F.concat_ws(" ", F.coalesce(first, F.initcap(letters(F.substring_index(name, " ", 1)))), last)).otherwise(last)
     return (F.when(kind == "mail", mail).when(kind == "address", address).when(kind == "card", card)
             .when(kind == "phone", phone).when(kind == "identity", letters(key))
-            .when(kind == "name", F.concat(gender, F.lit("|"), full)).otherwise(letters(key, hexadecimal=True)))
+            .when(kind == "name", F.concat(gender, F.lit("|"), full))
+            # Short ones have few surrogates of their form; one that clashes grows.
+            .otherwise(F.concat(letters(key, hexadecimal=True), letters(F.lit("a" * attempt)))))
 
 
 def assign(entities: DataFrame, secret: str) -> DataFrame:
