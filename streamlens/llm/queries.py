@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.llm import ann, decontaminate, html, mixing, neardup, quality, substrings, surrogates, tokenfile, warc
+from streamlens.llm import (ann, collocations, decontaminate, divergence, html, maxproduct, mixing, neardup, quality,
+                            substrings, surrogates, tokenfile, warc)
 from streamlens.session import scratch_path
 from streamlens.sources.tables import read_table
 
@@ -114,6 +115,24 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(docs, MIX_LEVELS, MIX_WEIGHTS, "n_tokens")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words that hold together best in every language."""
+    return collocations.mine(read_table(spark, data_dir, "documents", ["text", "lang"]))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of every language lie apart, and the 200 terms that mark each source most."""
+    return divergence.audit(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest products of every 20th vector, in whole 64ths of each component."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]).where(
+        F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return maxproduct.search(whole, whole.where("vec_id % 20 = 0"), 20)
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document's token ids, as read back from the token table."""
     return _written_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
