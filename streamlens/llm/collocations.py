@@ -36,17 +36,27 @@ def windows(docs: DataFrame, longest: int, text: str = "text", lang: str = "lang
 def phrase_counts(docs: DataFrame, longest: int, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang, words, phrase, f`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
-    A row with 0 ``words`` and an empty phrase holds the number of words of the language.
+    A row with 0 ``words`` and an empty phrase holds the number of words of the
+    language.  The longest windows are most of the data, so they are shuffled
+    once, as one string each, and only without their last word once more:
+    ``ROLLUP`` copies its input for every level.
     """
-    columns = [f"w{i}" for i in range(1, longest + 1)]
-    counted = windows(docs, longest, text, lang).groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
-    sums = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("level"))
+    names = [f"w{i}" for i in range(1, longest)]
+    counted = windows(docs, longest, text, lang).groupBy(
+        "lang", F.concat_ws(" ", *names, f"w{longest}").alias("phrase")).agg(F.count(F.lit(1)).alias("f"))
+    shorter = counted.groupBy("lang", F.call_function("substring_index", "phrase", F.lit(" "), F.lit(longest - 1)).alias("phrase")).agg(
+        F.sum("f").alias("f"))
+    words = F.split("phrase", " ")
+    sums = shorter.select("lang", "f", *[F.get(words, i).alias(name) for i, name in enumerate(names[:-1])]).rollup(
+        "lang", *names[:-1]).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
     # The level has one bit for every column summed over; other nulls are padding, not words.
-    summed = F.bit_count("level").cast("int")
-    phrase = F.array_compact(F.array(*columns))
-    return sums.where((summed <= longest) & (F.size(phrase) == longest - summed)
-                      & ((F.col("f") >= least) | (summed == longest))).select(
-        "lang", F.size(phrase).alias("words"), F.array_join(phrase, " ").alias("phrase"), "f")
+    size = longest - 2 - F.bit_count("level").cast("int")
+    phrase = F.array_compact(F.array(*names[:-1]))
+    sums = sums.where((size >= 0) & (F.size(phrase) == size)).select("lang", F.concat_ws(" ", phrase).alias("phrase"), "f", size.alias("words"))
+    whole = [rows.withColumn("words", F.size(words)).where(F.col("words") == n)
+             for n, rows in ((longest, counted), (longest - 1, shorter))]
+    return whole[0].unionByName(whole[1]).unionByName(sums).where(
+        (F.col("f") >= least) | (F.col("words") == 0)).select("lang", "words", "phrase", "f")
 
 
 def _part(start: int | Column, words: int | Column) -> Column:
