@@ -36,30 +36,27 @@ HELD_TERMS, HELD_ROWS = 500_000, 50_000
 
 def term_counts(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """``lang, source, term, documents, n``: occurrences, and documents with the term."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, documents = Counter(), Counter()
-
-        def rows() -> pa.RecordBatch:
-            keys = list(n)
-            columns = [*zip(*keys)] if keys else [(), (), ()]
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.binary()).cast(pa.string()),
-                 pa.array([documents[k] for k in keys], pa.int64()), pa.array([n[k] for k in keys], pa.int64())],
+    def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        # Both counters got their terms in the same order.
+        for (of, origin), (n, documents) in counts.items():
+            same = [pa.array([value]).take(pa.array(np.zeros(len(n), np.int64))) for value in (of, origin)]
+            yield pa.RecordBatch.from_arrays(
+                [*same, pa.array(list(n), pa.binary()).cast(pa.string()),
+                 pa.array(list(documents.values()), pa.int64()), pa.array(list(n.values()), pa.int64())],
                 names=["lang", "source", "term", "documents", "n"])
-            n.clear()
-            documents.clear()
-            return batch
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {}
         for batch in batches:
-            for of, origin, body in zip(*(c.to_pylist() for c in batch.columns)):
-                found = Counter(body.encode().translate(_FOLD).split())
-                for term, times in found.items():
-                    key = of, origin, term
-                    n[key] += times
-                    documents[key] += 1
-                if len(n) > HELD_TERMS:
-                    yield rows()
-        yield rows()
+            for row, (of, origin, body) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+                terms = body.encode().translate(_FOLD).split()
+                n, documents = counts.setdefault((of, origin), (Counter(), Counter()))
+                n.update(terms)
+                documents.update(dict.fromkeys(terms).keys())
+                if row % 64 == 0 and sum(len(n) for n, _ in counts.values()) > HELD_TERMS:
+                    yield from rows(counts)
+                    counts = {}
+        yield from rows(counts)
 
     found = docs.select(*_groups(lang, source), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(
         count, "lang string, source string, term string, documents long, n long")
@@ -81,6 +78,9 @@ def skyband(rows: DataFrame, k: int) -> DataFrame:
         group = pc.rank(pc.binary_join_element_wise(table["lang"], table["source"], "\0"), tiebreaker="dense").to_numpy()
         kept = []
         for part in np.split(np.arange(len(group)), np.flatnonzero(np.diff(group)) + 1):
+            if len(part) <= k:
+                kept += part.tolist()
+                continue
             high = np.unique(table["n"].to_numpy()[part], return_inverse=True)[1]
             low = np.unique(table["lang_n"].to_numpy()[part], return_inverse=True)[1]
             # How many of the terms so far dominate a term with these two counts.
