@@ -52,11 +52,14 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, text: str = "text",
     # The level has one bit for every column summed over; other nulls are padding, not words.
     size = longest - 2 - F.bit_count("level").cast("int")
     phrase = F.array_compact(F.array(*names[:-1]))
-    sums = sums.where((size >= 0) & (F.size(phrase) == size)).select("lang", F.concat_ws(" ", phrase).alias("phrase"), "f", size.alias("words"))
-    whole = [rows.withColumn("words", F.size(words)).where(F.col("words") == n)
-             for n, rows in ((longest, counted), (longest - 1, shorter))]
-    return whole[0].unionByName(whole[1]).unionByName(sums).where(
-        (F.col("f") >= least) | (F.col("words") == 0)).select("lang", "words", "phrase", "f")
+    sums = sums.where((size >= 0) & (F.size(phrase) == size) & ((F.col("f") >= least) | (size == 0))).select(
+        "lang", size.alias("words"), F.concat_ws(" ", phrase).alias("phrase"), "f")
+    for n, rows in ((longest, counted), (longest - 1, shorter)):
+        # One condition on the count and the words: alone, the latter would be tested before
+        # the counting, and the text would be read and shuffled again for each part.
+        full = rows.where(F.when(F.col("f") >= least, F.size(words) == n))
+        sums = sums.unionByName(full.withColumn("words", F.lit(n)))
+    return sums
 
 
 def _part(start: int | Column, words: int | Column) -> Column:
