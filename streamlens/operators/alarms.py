@@ -4,47 +4,49 @@ retract changelogs, in their batch form.
 Each operator reads a sensor's readings in event order ``(ts, seq)`` (or
 arrival order for the changelog) through the chunked scans of
 ``streamlens.operators.sequence``, so a hot sensor is processed by many tasks.
-The streaming forms, which keep the same state across micro-batches, are in
+``sized`` may name a table with the same keys that is cheaper to count, such as
+the deliveries before copies are removed.  The streaming forms, which keep the same state across micro-batches, are in
 ``streamlens.streaming.processors``.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators import sequence as seq_ops
-from streamlens.session import materialize
 
 ORDER = ("ts", "seq")
 
 
 def jump_alarms(readings: DataFrame, threshold: float = 10.0, key: str = "id",
-                width: int | None = None) -> DataFrame:
+                chunk_rows: int | None = None, sized: DataFrame | None = None) -> DataFrame:
     """Readings that differ from the sensor's previous reading by ``threshold`` or more.
 
     Input: usable, deduplicated readings ``(id, ts, temp, seq)``.  The
     previous value always advances, and a real 0.0 is a value.  Columns: id,
     ts, seq, prev_temp, temp, jump.
     """
-    marked = with_previous_temp(readings, key, width)
+    marked = with_previous_temp(readings, key, chunk_rows, sized)
     return marked.where(F.abs(F.col("temp") - F.col("prev_temp")) >= F.lit(threshold)).select(
         key, "ts", "seq", "prev_temp", "temp", (F.col("temp") - F.col("prev_temp")).alias("jump"))
 
 
-def with_previous_temp(readings: DataFrame, key: str = "id", width: int | None = None) -> DataFrame:
+def with_previous_temp(readings: DataFrame, key: str = "id", chunk_rows: int | None = None,
+                       sized: DataFrame | None = None) -> DataFrame:
     """Add ``prev_temp``, the temperature of the sensor's preceding reading."""
-    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width)
+    chunked, chunk = seq_ops.chunked(readings, [key], "ts", chunk_rows, sized=sized)
     return seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "prev_temp").drop("__chunk")
 
 
-# Rising segments up to this many readings are folded in one task; longer ones
-# are resolved by pointer doubling across tasks.
-FOLD_LIMIT = 100_000
+# Seconds of a rising segment that are folded at a time.
+BLOCK_S = 600
 
 
 def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
-                width: int | None = None, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+                chunk_rows: int | None = None, block_s: int = BLOCK_S,
+                sized: DataFrame | None = None) -> DataFrame:
     """Runs of strictly rising readings that last a horizon with two or more readings.
 
     Rules, per sensor in ``(ts, seq)`` order: with no open run a reading
@@ -59,121 +61,71 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     than its predecessor always starts a new run, and between such breaks
     (a strictly rising *segment*) runs only split by deadline: each run takes
     every reading up to its deadline and the next one starts at the first
-    reading after it.  Segments are found with the chunked scans.  A segment
-    of at most ``fold_limit`` readings is folded in one task; a longer one is
-    resolved across tasks by ``_long_segment_runs``.
+    reading after it.  Segments are found with the chunked scans.  Their
+    readings are then counted per second, which bounds a block of ``block_s``
+    seconds however many readings it holds.  Blocks are folded in parallel:
+    ``_open_runs`` tells each which run is open when it starts.
 
-    Columns: id, run_start, deadline, count.
+    ``seq`` is unique.  Columns: id, run_start, deadline, count.
     """
-    stats = seq_ops.key_stats(readings, [key], "ts")
-    chunked, chunk = seq_ops.chunked(readings, [key], "ts", width, stats=stats)
-    prev = seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "__prev_temp")
+    rows, chunk = seq_ops.chunked(readings, [key], "ts", chunk_rows, sized=sized)
+    prev = seq_ops.prev_value(rows, [key], ORDER, chunk, "temp", "__prev_temp")
     starts = prev.withColumn(
         "__seg_mark", F.when(F.col("__prev_temp").isNull() | (F.col("temp") <= F.col("__prev_temp")),
                              F.col("seq")))
     seg = seq_ops.last_nonnull(starts, [key], ORDER, chunk, "__seg_mark", "segment")
     seg = seq_ops.last_nonnull(seg, [key], ORDER, chunk, "__seg_mark", "__prev_segment", inclusive=False)
-    if stats[0] <= fold_limit:
-        # No segment can be longer than its sensor's rows: fold them all.
-        closers, rows = _segment_edges(seg, key)
-        runs = _folded_runs(rows, key, horizon_s)
-    else:
-        # Written once to the shared checkpoint folder: the segment sizes decide
-        # the path and both paths read the same rows, so nothing is computed twice.
-        seg = materialize(seg.select(key, "ts", "seq", "segment", "__seg_mark", "__prev_segment"), "rise-segments")
-        closers, rows = _segment_edges(seg, key)
-        sizes = rows.groupBy(key, "segment").agg(F.count(F.lit(1)).alias("__n"))
-        sized = rows.join(sizes, [key, "segment"])
-        runs = _folded_runs(sized.where(F.col("__n") <= F.lit(fold_limit)).drop("__n"), key, horizon_s)
-        if sizes.where(F.col("__n") > F.lit(fold_limit)).limit(1).count():
-            runs = runs.unionByName(_long_segment_runs(
-                sized.where(F.col("__n") > F.lit(fold_limit)).drop("__n"), key, horizon_s, width))
-    runs = runs.join(closers, [key, "segment"], "left")
+    # The reading after a segment tells whether its last run reached the deadline.
+    closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
+        F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
+    seconds = seg.groupBy(key, "segment", "ts").agg(F.count(F.lit(1)).alias("n"))
+    blocks = seconds.groupBy(key, "segment", F.floor(F.col("ts") / block_s).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("ts", "n"))).alias("seconds"))
+    blocks = blocks.join(_open_runs(blocks, horizon_s), ["segment", "block"], "left")
+
+    def closed(acc):
+        return F.when(acc["start"].isNull(), acc["runs"]).otherwise(
+            F.concat(acc["runs"], F.array(F.struct(acc["start"].alias("start"), acc["n"].alias("n")))))
+
+    def step(acc, second):
+        new = acc["start"].isNull() | (second["ts"] > acc["start"] + F.lit(horizon_s))
+        return F.when(new, F.struct(second["ts"].alias("start"), second["n"].alias("n"), closed(acc).alias("runs"))).otherwise(
+            F.struct(acc["start"].alias("start"), (acc["n"] + second["n"]).alias("n"), acc["runs"].alias("runs")))
+
+    none_yet = F.struct(F.col("open_since").alias("start"), F.lit(0).cast("bigint").alias("n"),
+                        F.array().cast("array<struct<start:bigint,n:bigint>>").alias("runs"))
+    runs = blocks.select(key, "segment", F.inline(F.aggregate("seconds", none_yet, step, closed)))
+    runs = runs.groupBy(key, "segment", "start").agg(F.sum("n").alias("count")).where("count >= 2")
     deadline = F.col("start") + F.lit(horizon_s)
-    fires = F.col("closed") | F.col("next_ts").isNull() | (F.col("next_ts") > deadline)
-    return runs.where((F.col("cnt") >= 2) & fires).select(
-        F.col(key), F.col("start").alias("run_start"), deadline.alias("deadline"), F.col("cnt").alias("count"))
+    return runs.join(closers, "segment", "left").where(F.col("next_ts").isNull() | (F.col("next_ts") > deadline)).select(
+        key, F.col("start").alias("run_start"), deadline.alias("deadline"), "count")
 
 
-def _segment_edges(seg: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The reading after each segment (it tells when the segment's last run ended) and the segment rows."""
-    closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
-        F.col(key), F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
-    return closers, seg.select(key, "segment", "ts", "seq")
-
-
-def _folded_runs(rows: DataFrame, key: str, horizon_s: int) -> DataFrame:
-    """Runs of each (bounded) segment by folding its readings in time order."""
-    segments = rows.groupBy(key, "segment").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("ts"), F.col("seq")))).alias("rows"))
-    fold_init = F.struct(F.lit(None).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("cnt"),
-                         F.array().cast("array<struct<start:bigint,cnt:bigint,closed:boolean>>").alias("runs"))
-
-    def step(acc, x):
-        new_run = acc["start"].isNull() | (x["ts"] > acc["start"] + F.lit(horizon_s))
-        closed = F.when(acc["start"].isNull(), acc["runs"]).otherwise(
-            F.concat(acc["runs"], F.array(F.struct(acc["start"].alias("start"), acc["cnt"].alias("cnt"),
-                                                   F.lit(True).alias("closed")))))
-        return F.when(new_run, F.struct(x["ts"].alias("start"), F.lit(1).cast("bigint").alias("cnt"),
-                                        closed.alias("runs"))).otherwise(
-            F.struct(acc["start"].alias("start"), (acc["cnt"] + 1).alias("cnt"), acc["runs"].alias("runs")))
-
-    def finish(acc):
-        return F.concat(acc["runs"], F.array(F.struct(acc["start"].alias("start"), acc["cnt"].alias("cnt"),
-                                                      F.lit(False).alias("closed"))))
-
-    runs = segments.select(key, "segment", F.explode(F.aggregate("rows", fold_init, step, finish)).alias("r"))
-    return runs.select(key, "segment", F.col("r.start").alias("start"), F.col("r.cnt").alias("cnt"),
-                       F.col("r.closed").alias("closed"))
-
-
-def _long_segment_runs(rows: DataFrame, key: str, horizon_s: int, width: int | None) -> DataFrame:
-    """Runs of long segments without gathering a segment in one task.
-
-    Readings get their ordinal in the segment, and each reading its *next
-    start*: the first reading more than the horizon after it, a forward
-    lookup done by merging probe rows at ``ts + horizon`` into the sorted
-    readings.  The run starts are the chain first reading, next start, next
-    start of that, and so on.  The chain is found by pointer doubling: after
-    round ``k`` the set holds every chain member within ``2^(k+1)`` steps,
-    and the jump table is squared.  Each round is two joins over the segment
-    rows, and the number of rounds is the logarithm of the longest segment.
-    Each round is written to the shared checkpoint folder so lineage stays short.
+def _open_runs(blocks: DataFrame, horizon_s: int) -> DataFrame:
+    """``segment, block, open_since``: the start of the run that the blocks before left open, where there are any.
+
+    A run that is still open began at most ``horizon_s`` seconds before the
+    block's first reading.  So a block maps each of these few seconds, and the
+    case that none is open, to the start of the run that it leaves open itself.
+    These maps are made in parallel; only they are followed in order.
     """
-    part = [key, "segment"]
-    c_rows, chunk = seq_ops.chunked(rows, part, "ts", width)
-    ordered = seq_ops.running(c_rows, part, ["ts", "seq"], chunk, F.lit(1), "count", "ord").drop("__chunk")
-    events = ordered.select(*part, F.col("ts").alias("__t"), F.lit(0).alias("__kind"),
-                            F.col("seq").alias("__id"), F.col("ord").alias("__ord"),
-                            F.lit(None).cast("bigint").alias("__from"))
-    probes = ordered.select(*part, (F.col("ts") + F.lit(horizon_s)).alias("__t"), F.lit(1).alias("__kind"),
-                            F.col("seq").alias("__id"), F.lit(None).cast("bigint").alias("__ord"),
-                            F.col("ord").alias("__from"))
-    merged = events.unionByName(probes)
-    m_rows, m_chunk = seq_ops.chunked(merged, part, "__t", width)
-    filled = seq_ops.last_nonnull(m_rows, part, ["__t", "__kind", "__id"], m_chunk, "__ord", "__next",
-                                  inclusive=False, reverse=True)
-    nxt = filled.where(F.col("__kind") == 1).select(*part, F.col("__from").alias("i"), F.col("__next").alias("j"))
-    nxt = materialize(nxt, "rise-next")
-    longest = ordered.groupBy(*part).agg(F.max("ord").alias("n")).agg(F.max("n")).first()[0] or 1
-    chain = materialize(ordered.where(F.col("ord") == 1).select(*part, F.col("ord").alias("i")), "rise-chain")
-    jump = nxt.where(F.col("j").isNotNull())
-    reach = 1
-    while reach < longest:
-        stepped = chain.join(jump, part + ["i"]).select(*part, F.col("j").alias("i"))
-        chain = materialize(chain.unionByName(stepped).distinct(), "rise-chain")
-        twice = jump.alias("a").join(jump.alias("b"), [F.col(f"a.{c}") == F.col(f"b.{c}") for c in part]
-                                     + [F.col("a.j") == F.col("b.i")])
-        jump = materialize(twice.select(*[F.col(f"a.{c}") for c in part], F.col("a.i").alias("i"),
-                                        F.col("b.j").alias("j")), "rise-jump")
-        reach *= 2
-    sizes = ordered.groupBy(*part).agg(F.max("ord").alias("__last"))
-    starts = chain.join(nxt, part + ["i"]).join(sizes, part).join(
-        ordered.select(*part, F.col("ord").alias("i"), "ts"), part + ["i"])
-    return starts.select(
-        *part, F.col("ts").alias("start"),
-        (F.coalesce(F.col("j"), F.col("__last") + 1) - F.col("i")).alias("cnt"),
-        F.col("j").isNotNull().alias("closed"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("segment")) > 1
+    times = F.transform("seconds", lambda s: s["ts"])
+    first = F.get(times, 0)
+    begin = F.transform(F.sequence(F.lit(-horizon_s), F.lit(0)), lambda back: first + back)
+    left = F.aggregate(times, begin, lambda starts, t: F.transform(
+        starts, lambda s: F.when(t > s + F.lit(horizon_s), t).otherwise(s)))
+    maps = blocks.withColumn("several", several).where("several").select(
+        "segment", "block", first.alias("first"), left.alias("left_open"))
+
+    def follow(rows: pd.DataFrame) -> pd.DataFrame:
+        rows, since, start = rows.sort_values("block"), [], None
+        for first, left_open in zip(rows["first"], rows["left_open"]):
+            since.append(start)
+            start = left_open[-1 if start is None or start < first - horizon_s else start - first + horizon_s]
+        return rows[["segment", "block"]].assign(open_since=pd.array(since, "Int64"))
+
+    return maps.groupBy("segment").applyInPandas(follow, "segment bigint, block bigint, open_since bigint")
 
 
 def state_profile(readings: DataFrame, recent: int = 5, key: str = "id") -> DataFrame:
@@ -199,14 +151,14 @@ def state_profile(readings: DataFrame, recent: int = 5, key: str = "id") -> Data
 
 
 def retract_max_changelog(readings: DataFrame, key: str = "id", order: str = "seq",
-                          width: int | None = None) -> DataFrame:
+                          chunk_rows: int | None = None, sized: DataFrame | None = None) -> DataFrame:
     """The running maximum per sensor as retractions and additions.
 
     The first reading adds its value; a reading that raises the maximum
     retracts the old maximum and adds the new one, both tagged with its
     ``seq``.  Columns: id, seq, is_add, max_temp.
     """
-    chunked, chunk = seq_ops.chunked(readings, [key], order, width)
+    chunked, chunk = seq_ops.chunked(readings, [key], order, chunk_rows, sized=sized)
     marked = seq_ops.running(chunked, [key], [order], chunk, "temp", "max", "__prev_max", inclusive=False)
     changes = marked.where(F.col("__prev_max").isNull() | (F.col("temp") > F.col("__prev_max")))
     entries = F.when(

@@ -42,8 +42,7 @@ def running_watermark(df: DataFrame, arrival: str, event_time: str, delay_s: int
     ``arrival`` must be unique per row (deduplicate deliveries first).  The
     first row gets null.
     """
-    bucketed, bucket = seq_ops.chunked(df, [], arrival, target_rows=target_rows, max_chunks=max_buckets,
-                                       name="__bucket")
+    bucketed, bucket = seq_ops.in_ranges(df, arrival, target_rows, max_buckets, "__bucket")
     marked = seq_ops.running(bucketed, [], [arrival], bucket, event_time, "max", "__seen",
                              inclusive=False, broadcast_carry=True)
     return marked.withColumn(out, (F.col("__seen") - F.lit(delay_s)).cast("bigint")).drop("__seen", "__bucket")

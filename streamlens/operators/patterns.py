@@ -25,13 +25,9 @@ from pyspark.sql import functions as F
 from streamlens.operators import sequence as seq_ops
 
 
-def _chunked(df: DataFrame, keys: Sequence[str], ts: str, width: int | None) -> tuple[DataFrame, str | None]:
-    return seq_ops.chunked(df, keys, ts, width)
-
-
 def consecutive_pairs(events: DataFrame, key: str, ts: str, event_id: str, within_s: int,
                       qualifies: Column | None = None, adjacent: bool = False,
-                      width: int | None = None) -> DataFrame:
+                      chunk_rows: int | None = None) -> DataFrame:
     """Pairs of consecutive qualifying events of a key with ``second - first < within_s``.
 
     With ``adjacent=False`` only qualifying events are sequenced (``times``).
@@ -43,7 +39,7 @@ def consecutive_pairs(events: DataFrame, key: str, ts: str, event_id: str, withi
     base = events.withColumn("__q", q)
     if not adjacent:
         base = base.where(F.col("__q"))
-    chunked, chunk = _chunked(base, [key], ts, width)
+    chunked, chunk = seq_ops.chunked(base, [key], ts, chunk_rows)
     prev = seq_ops.previous(chunked, [key], [ts, event_id], chunk, [ts, event_id, "__q"], 1, "__p")
     p = F.get(F.col("__p"), 0)
     pairs = prev.where(p.isNotNull() & F.col("__q") & p["__q"] & (F.col(ts) - p[ts] < F.lit(within_s)))
@@ -53,7 +49,7 @@ def consecutive_pairs(events: DataFrame, key: str, ts: str, event_id: str, withi
 
 
 def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: int,
-                qualifies: Column, width: int | None = None) -> DataFrame:
+                qualifies: Column, chunk_rows: int | None = None) -> DataFrame:
     """Every run ``e_i..e_j`` of consecutive qualifying events with ``ts_j - ts_i < within_s``.
 
     ``ts`` holds whole seconds.  Each qualifying event gets its ordinal in the
@@ -64,10 +60,9 @@ def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: i
     last_ts, n_events.
     """
     base = events.where(F.coalesce(qualifies, F.lit(False))).select(key, ts, event_id)
-    if width is None:
-        width = seq_ops.chunk_width(base, [key], ts, seq_ops.target_rows_for(base), single_ok=True)
-    chunk = "__chunk" if width else None
-    chunked = seq_ops.with_chunk(base, ts, width) if width else base
+    borders = seq_ops.cuts(base, [key], ts, chunk_rows)
+    chunk = "__chunk" if borders else None
+    chunked = seq_ops.with_chunk(base, [key], ts, borders) if borders else base
     ordered = seq_ops.running(chunked, [key], [ts, event_id], chunk, F.lit(1), "count", "ord").drop("__chunk")
     # Probe rows sort after every event at the same second, so the fill below
     # gives, for each probe, the ordinal of the last event at or before it.
@@ -79,7 +74,7 @@ def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: i
                             F.col(event_id).alias("__id"), F.lit(None).cast("bigint").alias("__ord"),
                             F.col("ord").alias("__from"))
     merged = events_side.unionByName(probes)
-    merged = seq_ops.with_chunk(merged, "__t", width) if width else merged
+    merged = seq_ops.with_chunk(merged, [key], "__t", borders) if borders else merged
     filled = seq_ops.last_nonnull(merged, [key], ["__t", "__kind", "__id"], chunk, "__ord", "__reach")
     reach = filled.where(F.col("__kind") == 1).select(key, F.col("__from").alias("ord"), "__reach")
     starts = ordered.join(reach, [key, "ord"]).select(
@@ -92,7 +87,7 @@ def runs_within(events: DataFrame, key: str, ts: str, event_id: str, within_s: i
 
 
 def followed_by(events: DataFrame, key: str, ts: str, event_id: str, is_start: Column, is_end: Column,
-                within_s: int, width: int | None = None) -> DataFrame:
+                within_s: int, chunk_rows: int | None = None) -> DataFrame:
     """Match each start event with the first later end event of its key.
 
     A start matches when that end exists and ``end_ts - start_ts <
@@ -102,7 +97,7 @@ def followed_by(events: DataFrame, key: str, ts: str, event_id: str, is_start: C
     """
     marked = events.withColumn("__start", F.coalesce(is_start, F.lit(False))).withColumn(
         "__end", F.coalesce(is_end, F.lit(False))).where(F.col("__start") | F.col("__end"))
-    chunked, chunk = _chunked(marked, [key], ts, width)
+    chunked, chunk = seq_ops.chunked(marked, [key], ts, chunk_rows)
     end_mark = F.when(F.col("__end"), F.struct(F.col(ts).alias("t"), F.col(event_id).alias("i")))
     nxt = seq_ops.last_nonnull(chunked, [key], [ts, event_id], chunk, end_mark, "__next",
                                inclusive=False, reverse=True)

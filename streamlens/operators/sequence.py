@@ -15,12 +15,13 @@ across chunks by a window over that table and joined back on
 ``(key, chunk)``.  The data side of that join is already partitioned by
 ``(key, chunk)``, so only the small table moves.
 
-``chunked`` picks a width from the data so that the heaviest key's chunks
-hold about ``target_rows`` rows each.  When even the heaviest key has no more
-than ``target_rows`` rows, a plain window per key is already bounded and the
-scans skip the chunk machinery (``chunk=None``), saving its shuffles.  The
-target comes from the session setting ``spark.streamlens.scan.targetRows``
-when it is set.
+``cuts`` finds the keys with more rows than a task should sort and cuts each of
+them at quantiles of its own rows, so a burst is split as finely as it is
+dense: a chunk holds at most about ``target_rows`` rows, or those of a single
+value of the column.  When no key is that large, a plain window per key is
+already bounded and the scans skip the chunk machinery (``chunk=None``),
+saving its shuffles.  The target comes from the session setting
+``spark.streamlens.scan.targetRows`` when it is set.
 """
 
 from __future__ import annotations
@@ -33,10 +34,13 @@ from pyspark.sql import functions as F
 
 UNBOUNDED = Window.unboundedPreceding
 
-# Rows per chunk of the heaviest key that the scans aim for.  A chunk is
-# sorted by one task, so this bounds the largest sort the scans ask for.
+# Rows per chunk that the scans aim for.  A chunk is sorted by one task, so
+# this bounds the largest sort the scans ask for.
 DEFAULT_TARGET_ROWS = 1 << 21
-# Upper bound on chunks of one key, which bounds the carry table per key.
+# Upper bound on the borders between chunks, which every task holds; chunks of
+# tables with more than 2**40 rows grow instead.
+MAX_BORDERS = 1 << 20
+# Upper bound on ranges of a whole table, which bounds their carry table.
 DEFAULT_MAX_CHUNKS = 1 << 16
 
 
@@ -55,68 +59,68 @@ def target_rows_for(df: DataFrame, target_rows: int | None = None) -> int:
     return int(configured) if configured else DEFAULT_TARGET_ROWS
 
 
-def key_stats(df: DataFrame, keys: Sequence[str], basis: str) -> tuple[int, int]:
-    """Rows of the heaviest key and the span of ``basis`` that holds 98 % of them.
+def cuts(df: DataFrame, keys: Sequence[str], basis: str, target_rows: int | None = None,
+         sized: DataFrame | None = None) -> DataFrame | None:
+    """Borders between the chunks of every key with more than ``target_rows`` rows; ``None`` if there is none.
 
-    A few rows far away from the others, such as readings stamped 0, do not
-    widen the span.  Only these two numbers reach the driver.
+    Rows are counted per key first, in ``sized`` if given: a table with at least
+    the rows of ``df`` that is cheaper to read.  Only keys above the target get
+    quantiles of ``basis``.  One row per such key: its columns and the sorted
+    array ``borders``, at most ``MAX_BORDERS`` values in all.
     """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                    F.percentile_approx(basis, [0.01, 0.99], F.lit(1000)).alias("ends"))
-    row = per_key.agg(F.max(F.struct("n", "ends")).alias("top")).first()["top"]
-    if row is None or row["ends"] is None:
-        return 0 if row is None else int(row["n"]), 1
-    return int(row["n"]), int(row["ends"][1]) - int(row["ends"][0]) + 1
-
-
-def width_from_stats(heaviest: int, span: int, target_rows: int,
-                     max_chunks: int = DEFAULT_MAX_CHUNKS) -> int | None:
-    """Chunk width for these statistics, or ``None`` when the heaviest key fits in ``target_rows``."""
-    if heaviest <= target_rows:
+    target = target_rows_for(df, target_rows)
+    sizes = (df if sized is None else sized).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    row = sizes.agg(F.max("n").alias("heaviest"), F.sum("n").alias("total")).first()
+    if row["heaviest"] is None or row["heaviest"] <= target:
         return None
-    width = max(1, math.ceil(span * target_rows / max(heaviest, 1)), math.ceil(span / max_chunks))
-    return 1 << max(0, math.ceil(math.log2(width)))
-
-
-def chunked(df: DataFrame, keys: Sequence[str], basis: str, width: int | None = None,
-            target_rows: int | None = None, max_chunks: int = DEFAULT_MAX_CHUNKS,
-            name: str = "__chunk", stats: tuple[int, int] | None = None) -> tuple[DataFrame, str | None]:
-    """``df`` with a chunk column, and its name; or ``df`` and ``None`` when no chunking is needed.
-
-    With ``width`` given, chunks of that width are always used.  Otherwise the
-    heaviest key is measured (or taken from ``stats``): if it holds at most
-    ``target_rows`` rows, plain per-key windows are bounded and no chunk column
-    is added.
+    target = max(target, -(-2 * row["total"] // MAX_BORDERS))
+    # Chunks of half the target leave room for rows that share a border value.
+    steps = max(2, -(-2 * row["heaviest"] // target))
+    hot = sizes.where(F.col("n") > target).select(*keys, F.ceil(F.col("n") * 2 / target).cast("int").alias("parts"))
+    quantiles = F.percentile_approx(basis, [i / steps for i in range(1, steps)], F.lit(min(20 * steps, 1 << 30)))
+    found = _join_on_part(df.select(*keys, basis), hot, keys, broadcast=True, how="inner").groupBy(*keys).agg(
+        quantiles.alias("q"), F.first("parts").alias("parts"))
+    # A lighter key takes as many of the quantiles as it has chunks.
+    chosen = F.transform(F.sequence(F.lit(1), F.col("parts") - 1), lambda i: F.get(
+        F.col("q"), F.greatest(F.floor(i * steps / F.col("parts")).cast("int") - 1, F.lit(0))))
+    found = found.select(*keys, F.array_sort(F.array_distinct(chosen)).alias("borders"))
+    return df.sparkSession.createDataFrame(found.collect(), found.schema)
+
+
+def with_chunk(df: DataFrame, keys: Sequence[str], basis: str, borders: DataFrame, name: str = "__chunk") -> DataFrame:
+    """Add the chunk number: how many borders of the row's key lie below ``basis``."""
+    placed = _join_on_part(df, borders.withColumnRenamed("borders", "__borders"), keys, broadcast=True)
+    # Binary search: each step goes right if the border there is below the value.
+    steps = F.array(*[F.lit(1 << i) for i in range(MAX_BORDERS.bit_length() - 1, -1, -1)])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col("__borders"), at + step - 1) < F.col(basis), step).otherwise(0))
+    return placed.withColumn(name, F.when(F.col("__borders").isNull(), F.lit(0)).otherwise(below)).drop("__borders")
+
+
+def chunked(df: DataFrame, keys: Sequence[str], basis: str, target_rows: int | None = None,
+            name: str = "__chunk", sized: DataFrame | None = None) -> tuple[DataFrame, str | None]:
+    """``df`` with a chunk column, and its name; or ``df`` and ``None`` when no key needs cutting (see ``cuts``)."""
+    borders = cuts(df, keys, basis, target_rows, sized)
+    return (df, None) if borders is None else (with_chunk(df, keys, basis, borders, name), name)
+
+
+def in_ranges(df: DataFrame, basis: str, target_rows: int | None = None, max_chunks: int = DEFAULT_MAX_CHUNKS,
+              name: str = "__chunk") -> tuple[DataFrame, str | None]:
+    """The whole table as one sequence, cut into equal ranges of ``basis``, a column with about one row per value.
+
+    A few rows far away from the others do not widen the ranges.
     """
-    if width is None:
-        heaviest, span = stats or key_stats(df, keys, basis)
-        width = width_from_stats(heaviest, span, target_rows_for(df, target_rows), max_chunks)
-    if width is None:
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(basis, [0.01, 0.99], F.lit(1000)).alias("ends")).first()
+    target = target_rows_for(df, target_rows)
+    if row["n"] <= target or row["ends"] is None:
         return df, None
-    return with_chunk(df, basis, width, name), name
-
-
-def chunk_width(df: DataFrame, keys: Sequence[str], basis: str,
-                target_rows: int = DEFAULT_TARGET_ROWS,
-                max_chunks: int = DEFAULT_MAX_CHUNKS, single_ok: bool = False) -> int | None:
-    """A power-of-two chunk width over ``basis`` for the heaviest key.
-
-    With ``single_ok``, returns ``None`` when the heaviest key fits in
-    ``target_rows``.
-    """
-    heaviest, span = key_stats(df, keys, basis)
-    width = width_from_stats(heaviest, span, target_rows, max_chunks)
-    if width is None and not single_ok:
-        width = 1 << max(0, math.ceil(math.log2(max(span, 1))))
-    return width
-
-
-def with_chunk(df: DataFrame, basis: str, width: int, name: str = "__chunk") -> DataFrame:
-    """Add the chunk number ``floor(basis / width)``."""
-    return df.withColumn(name, F.floor(F.col(basis) / F.lit(width)).cast("bigint"))
+    span = int(row["ends"][1]) - int(row["ends"][0]) + 1
+    width = max(1, math.ceil(span * target / row["n"]), math.ceil(span / max_chunks))
+    return df.withColumn(name, F.floor(F.col(basis) / F.lit(width)).cast("bigint")), name
 
 
-def _join_on_part(local: DataFrame, small: DataFrame, part: Sequence[str], broadcast: bool = False) -> DataFrame:
+def _join_on_part(local: DataFrame, small: DataFrame, part: Sequence[str], broadcast: bool = False,
+                  how: str = "left") -> DataFrame:
     """Left-join ``small`` (one row per ``part``) onto ``local`` with null-safe key equality.
 
     Null keys form a group of their own in the windows, so they must meet
@@ -130,7 +134,7 @@ def _join_on_part(local: DataFrame, small: DataFrame, part: Sequence[str], broad
     if broadcast:
         renamed = F.broadcast(renamed)
     cond = [local[c].eqNullSafe(renamed[f"__p{i}"]) for i, c in enumerate(part)]
-    joined = local.join(renamed, cond, "left")
+    joined = local.join(renamed, cond, how)
     return joined.drop(*[f"__p{i}" for i in range(len(part))])
 
 

@@ -37,13 +37,13 @@ def latest_values(changes: DataFrame, key: str, order: Sequence[str], values: Se
 
 
 def upsert_changelog(changes: DataFrame, key: str, order: str, value: str,
-                     width: int | None = None) -> DataFrame:
+                     chunk_rows: int | None = None) -> DataFrame:
     """One row per change: ``order, key, kind, old_<value>, new_<value>``.
 
     ``kind`` is ``insert`` when the key had no row, ``unchanged`` when the
     value is the same (two nulls are the same), else ``update``.
     """
-    chunked, chunk = seq_ops.chunked(changes, [key], order, width)
+    chunked, chunk = seq_ops.chunked(changes, [key], order, chunk_rows)
     prev = seq_ops.previous(chunked, [key], [order], chunk, [value], 1, "__p")
     had_row = F.size("__p") > 0
     old = F.get(F.col("__p"), 0)[value]

@@ -137,7 +137,8 @@ SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 5)
 def session_window_max(spark: SparkSession, data_dir: str, gap_s: int = 5) -> DataFrame:
     """Hottest reading per sensor session; sessions close after ``gap_s`` without readings."""
     usable = _readings(spark, data_dir).where(readings.has_temp("temp"))  # copies change no session
-    df = windows.session_ids(usable, ["id"], "ts", gap_s, ["ts", "seq"])
+    df = windows.session_ids(usable, ["id"], "ts", gap_s, ["ts", "seq"],
+                             sized=_readings(spark, data_dir, ["id"]))
     grouped = df.groupBy("id", "session_start").agg(
         F.max("ts").alias("last_ts"), windows.top_row("temp", "seq", ["ts", "temp", "seq"]).alias("top"))
     return grouped.select(
@@ -200,7 +201,8 @@ FROM w GROUP BY id, ws
 def group_session(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
     """Readings and hottest usable temperature per sensor session with a 10 s gap."""
     df = readings.once_per_delivery(_readings(spark, data_dir))
-    df = windows.session_ids(df, ["id"], "ts", gap_s, ["ts", "seq"])
+    df = windows.session_ids(df, ["id"], "ts", gap_s, ["ts", "seq"],
+                             sized=_readings(spark, data_dir, ["id"]))
     usable = F.when(~F.isnan("temp"), F.col("temp"))
     grouped = df.groupBy("id", "session_start").agg(
         F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("cnt"), F.max(usable).alias("max_temp"))
@@ -260,7 +262,7 @@ def over_window_sql(spark: SparkSession, data_dir: str, preceding: int = 2) -> D
 
 def _frames(spark: SparkSession, data_dir: str, preceding: int) -> DataFrame:
     df = _usable(spark, data_dir)
-    chunked, chunk = seq_ops.chunked(df, ["id"], "ts")
+    chunked, chunk = seq_ops.chunked(df, ["id"], "ts", sized=_readings(spark, data_dir, ["id"]))
     prev = seq_ops.previous(chunked, ["id"], ["ts", "seq"], chunk, ["temp"], preceding, "__p")
     temps = F.concat(F.transform("__p", lambda x: x["temp"]), F.array(F.col("temp")))
     total = F.aggregate(temps, F.lit(0).cast("decimal(28,6)"), lambda a, x: (a + x.cast("decimal(28,6)")).cast("decimal(28,6)"))
@@ -286,7 +288,7 @@ FROM r WINDOW ow AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING A
 
 def temp_jump_alarms(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings that jump by ``threshold`` degrees or more from the sensor's previous reading."""
-    return alarms.jump_alarms(_usable(spark, data_dir), threshold)
+    return alarms.jump_alarms(_usable(spark, data_dir), threshold, sized=_readings(spark, data_dir, ["id"]))
 
 
 TEMP_JUMP_ALARMS_SQL = """
@@ -298,7 +300,7 @@ SELECT id, ts, seq, prev_temp, temp, temp - prev_temp AS jump FROM p WHERE abs(t
 
 def jump_alarm_messages(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Jump alarms as topic messages: key = sensor id, value = JSON of the alarm."""
-    found = alarms.jump_alarms(_usable(spark, data_dir), threshold)
+    found = alarms.jump_alarms(_usable(spark, data_dir), threshold, sized=_readings(spark, data_dir, ["id"]))
     return found.select(
         "seq", F.col("id").alias("key"),
         F.to_json(F.struct("id", "ts", "prev_temp", "temp")).alias("value"))
@@ -306,7 +308,7 @@ def jump_alarm_messages(spark: SparkSession, data_dir: str, threshold: float = 1
 
 def temp_rise_alarms(spark: SparkSession, data_dir: str, horizon_s: int = 10) -> DataFrame:
     """Runs of strictly rising readings lasting the horizon with at least two readings."""
-    return alarms.rise_alarms(_usable(spark, data_dir), horizon_s)
+    return alarms.rise_alarms(_usable(spark, data_dir), horizon_s, sized=_readings(spark, data_dir, ["id"]))
 
 
 TEMP_RISE_ALARMS_SQL = """
@@ -350,7 +352,7 @@ FROM l JOIN t USING (id) JOIN c USING (id)
 
 def retract_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running maximum as a changelog of retractions and additions."""
-    return alarms.retract_max_changelog(_usable(spark, data_dir))
+    return alarms.retract_max_changelog(_usable(spark, data_dir), sized=_readings(spark, data_dir, ["id"]))
 
 
 RETRACT_MAX_CHANGELOG_SQL = """
@@ -367,7 +369,7 @@ def sensor_minute_health(spark: SparkSession, data_dir: str, threshold: float =
     """Per sensor and minute: counts, missing values, temperature range and mean, and jump alarms."""
     df = readings.once_per_delivery(_readings(spark, data_dir))
     usable = F.when(readings.has_temp("temp"), F.col("temp"))
-    rows, chunk = seq_ops.chunked(df, ["id"], "ts")
+    rows, chunk = seq_ops.chunked(df, ["id"], "ts", sized=_readings(spark, data_dir, ["id"]))
     marked = seq_ops.last_nonnull(rows, ["id"], ["ts", "seq"], chunk, usable, "last_temp", inclusive=False)
     jumped = F.abs(usable - F.col("last_temp")) >= F.lit(threshold)
     per_minute = marked.groupBy("id", bucket_start("ts", 60).alias("minute")).agg(
@@ -545,7 +547,7 @@ def sensor_silence_gaps(spark: SparkSession, data_dir: str, silence_s: int = 60)
     (``resumed_at``), and the gap length in seconds.
     """
     df = _usable(spark, data_dir)
-    chunked, chunk = seq_ops.chunked(df, ["id"], "ts")
+    chunked, chunk = seq_ops.chunked(df, ["id"], "ts", sized=_readings(spark, data_dir, ["id"]))
     prev = seq_ops.previous(chunked, ["id"], ["ts", "seq"], chunk, ["ts", "seq"], 1, "__p")
     p = F.get(F.col("__p"), 0)
     gaps = prev.where(p.isNotNull() & (F.col("ts") - p["ts"] > F.lit(silence_s)))

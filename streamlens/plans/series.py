@@ -28,7 +28,7 @@ def watch_routes(spark: SparkSession, data_dir: str, threshold: float = 10.0, si
     counts as silence.  ``streamlens.streaming.live.sensor_watch`` gives the
     same rows on a live stream.
     """
-    rows, chunk = seq_ops.chunked(_usable(spark, data_dir), ["id"], "ts")
+    rows, chunk = seq_ops.chunked(_usable(spark, data_dir), ["id"], "ts", sized=read_table(spark, data_dir, "train_readings", ["id"]))
     rows = seq_ops.prev_value(rows, ["id"], ORDER, chunk, "temp", "prev_temp")
     rows = seq_ops.last_nonnull(rows, ["id"], ORDER, chunk, "ts", "next_ts", inclusive=False, reverse=True)
     # Equal temperatures never alarm, whatever the threshold (infinities included).
@@ -89,7 +89,7 @@ def overheat_episodes(spark: SparkSession, data_dir: str, limit: float = 35.0) -
     The readings of one run share the next reading that is not hot, so one
     backward scan names each run and the rest is an aggregate.
     """
-    rows, chunk = seq_ops.chunked(_usable(spark, data_dir), ["id"], "ts")
+    rows, chunk = seq_ops.chunked(_usable(spark, data_dir), ["id"], "ts", sized=read_table(spark, data_dir, "train_readings", ["id"]))
     hot = F.col("temp") > F.lit(limit)
     rows = seq_ops.last_nonnull(rows, ["id"], ORDER, chunk, F.when(~hot, F.struct("ts", "seq")), "recovery",
                                 inclusive=False, reverse=True)

@@ -71,43 +71,43 @@ def followed_model(rows, within):
 
 
 @pytest.mark.parametrize("seed", [11, 12, 13])
-@pytest.mark.parametrize("width", [None, 2])
-def test_rise_alarms_follow_the_rules(spark, seed, width):
+@pytest.mark.parametrize("chunk_rows", [None, 2])
+def test_rise_alarms_follow_the_rules(spark, seed, chunk_rows):
     rng = random.Random(seed)
     rows = [(rng.choice(["a", "b"]), rng.randrange(0, 40), float(rng.randrange(0, 6)), i) for i in range(120)]
     df = spark.createDataFrame(rows, "id STRING, ts BIGINT, temp DOUBLE, seq BIGINT")
-    got = sorted(tuple(r) for r in alarms.rise_alarms(df, 5, width=width).collect())
+    got = sorted(tuple(r) for r in alarms.rise_alarms(df, 5, chunk_rows=chunk_rows).collect())
     assert got == rise_model(rows, 5)
 
 
 @pytest.mark.parametrize("seed", [21, 22])
-@pytest.mark.parametrize("width", [None, 1])
-def test_bursts_are_every_run_within_the_bound(spark, seed, width):
+@pytest.mark.parametrize("chunk_rows", [None, 1])
+def test_bursts_are_every_run_within_the_bound(spark, seed, chunk_rows):
     rng = random.Random(seed)
     rows = [(i, rng.choice([1, 2]), rng.randrange(0, 30), rng.random() < 0.7) for i in range(80)]
     df = spark.createDataFrame(rows, "login_id BIGINT, uid BIGINT, ts BIGINT, ok BOOLEAN")
-    out = patterns.runs_within(df, "uid", "ts", "login_id", 4, F.col("ok"), width=width)
+    out = patterns.runs_within(df, "uid", "ts", "login_id", 4, F.col("ok"), chunk_rows=chunk_rows)
     got = sorted((r["uid"], r["first_login_id"], r["last_login_id"], r["n_events"]) for r in out.collect())
     assert got == bursts_model(rows, 4)
 
 
 @pytest.mark.parametrize("seed", [31, 32])
-@pytest.mark.parametrize("width", [None, 2])
-def test_followed_by_takes_the_first_later_end(spark, seed, width):
+@pytest.mark.parametrize("chunk_rows", [None, 2])
+def test_followed_by_takes_the_first_later_end(spark, seed, chunk_rows):
     rng = random.Random(seed)
     rows = [(rng.choice([7, 8, 9]), rng.choice(["start", "end", "other"]), rng.randrange(0, 50), i)
             for i in range(90)]
     df = spark.createDataFrame(rows, "k BIGINT, kind STRING, ts BIGINT, seq BIGINT")
     out = patterns.followed_by(df, "k", "ts", "seq", F.col("kind") == "start", F.col("kind") == "end", 10,
-                               width=width)
+                               chunk_rows=chunk_rows)
     got = sorted(((r["k"], r["start_seq"], r["end_seq"]) for r in out.collect()), key=repr)
     assert got == followed_model(rows, 10)
 
 
 @pytest.mark.parametrize("seed", [41, 42])
-@pytest.mark.parametrize("width", [None, 4])
-def test_rise_alarms_on_long_segments(spark, seed, width):
-    """Long strictly rising stretches, resolved by the distributed path (tiny fold limit)."""
+@pytest.mark.parametrize("chunk_rows", [None, 5])
+def test_rise_alarms_on_long_segments(spark, seed, chunk_rows):
+    """Long strictly rising stretches, folded in many short blocks."""
     rng = random.Random(seed)
     rows, seq = [], 0
     for sid in ("a", "b"):
@@ -118,5 +118,5 @@ def test_rise_alarms_on_long_segments(spark, seed, width):
             rows.append((sid, ts, temp, seq))
             seq += 1
     df = spark.createDataFrame(rows, "id STRING, ts BIGINT, temp DOUBLE, seq BIGINT")
-    got = sorted(tuple(r) for r in alarms.rise_alarms(df, 5, width=width, fold_limit=3).collect())
+    got = sorted(tuple(r) for r in alarms.rise_alarms(df, 5, chunk_rows=chunk_rows, block_s=4).collect())
     assert got == rise_model(rows, 5)

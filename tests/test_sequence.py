@@ -1,6 +1,6 @@
 """The chunked keyed scans against plain Python over random inputs.
 
-Narrow chunk widths force many chunk boundaries, including empty chunks and
+Small chunks force many chunk boundaries, including empty chunks and
 chunks with fewer rows than the look-back, so the stitching is exercised.
 """
 
@@ -47,11 +47,12 @@ def brute(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,width", [(1, 1), (2, 4), (3, 16), (4, 1024)])
-def test_scans_match_brute_force(spark, seed, width):
+@pytest.mark.parametrize("seed,chunk_rows", [(1, 1), (2, 4), (3, 16), (4, 150)])
+def test_scans_match_brute_force(spark, seed, chunk_rows):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "k STRING, ts BIGINT, i BIGINT, v DOUBLE")
-    c = seq_ops.with_chunk(df, "ts", width)
+    c, chunk = seq_ops.chunked(df, ["k"], "ts", chunk_rows)
+    assert chunk == "__chunk"
     order = ["ts", "i"]
     c = seq_ops.running(c, ["k"], order, "__chunk", F.lit(1), "count", "cnt")
     c = seq_ops.running(c, ["k"], order, "__chunk", "v", "max", "mx", inclusive=False)
@@ -81,9 +82,24 @@ def test_running_watermark_is_global_prefix_max(spark):
         seen = ts if seen is None else max(seen, ts)
 
 
-def test_chunk_width_targets_heaviest_key(spark):
-    rows = [("hot", t) for t in range(1000)] + [("cold", 5)]
+def test_a_burst_is_cut_by_its_rows(spark):
+    """A key with 90 % of its rows in one hour of a year gets no chunk above twice the target."""
+    year = 365 * 86_400
+    rng = random.Random(9)
+    rows = [("hot", rng.randrange(year)) for _ in range(2_000)] + [("hot", 5_000_000 + rng.randrange(3600)) for _ in range(18_000)]
+    rows += [("warm", rng.randrange(100)) for _ in range(900)] + [(None, t) for t in range(1_500)] + [("cold", 5)] * 30
     df = spark.createDataFrame(rows, "k STRING, ts BIGINT")
-    width = seq_ops.chunk_width(df, ["k"], "ts", target_rows=100)
-    assert width & (width - 1) == 0
-    assert 64 <= width <= 128
+    chunked, chunk = seq_ops.chunked(df, ["k"], "ts", 500)
+    sizes = chunked.groupBy("k", chunk).agg(F.count("*").alias("n"), F.min("ts").alias("a"), F.max("ts").alias("b")).collect()
+    assert sum(r["n"] for r in sizes) == len(rows) and max(r["n"] for r in sizes) <= 1000
+    assert {r["k"] for r in sizes if r[chunk] > 0} == {"hot", "warm", None}
+    for key in ("hot", "warm", None):
+        spans = sorted((r[chunk], r["a"], r["b"]) for r in sizes if r["k"] == key)
+        assert all(before[2] < after[1] for before, after in zip(spans, spans[1:]))
+
+
+def test_keys_within_the_target_are_not_cut(spark):
+    df = spark.createDataFrame([("a", t) for t in range(100)], "k STRING, ts BIGINT")
+    assert seq_ops.chunked(df, ["k"], "ts", 100)[1] is None
+    assert seq_ops.chunked(df, ["k"], "ts", 10, sized=df.where("ts < 5"))[1] is None
+    assert seq_ops.chunked(df.where("ts < 0"), ["k"], "ts", 1)[1] is None

@@ -42,6 +42,21 @@ def test_only_whole_json_objects_are_visits(spark):
     assert [r.user_id for r in rows[:3] + rows[-2:]] == [5, None, None, None, -3]
 
 
+def test_text_that_closes_the_object_early_is_no_visit(spark):
+    values = ['{"user_id":5}]', '{"user_id":5}] xyz', '{"user_id":5},{"end":1}]', '{"user_id":5},{"user_id":6}] [']
+    rows = decode_visits(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert [(r.good, r.user_id) for r in rows] == [(False, None)] * 4
+
+
+def test_numbers_keep_their_digits_and_are_parsed_once(spark):
+    values = ['{"url":1.50}', '{"url": 1e5, "behavior":"1.50"}', '{"url":12345678901234567890.12345678901234567890}', '{"url":"2.50"}',
+              '{"url":[1.50]}', '{"url":007}', '{"url":-0.0}']
+    decoded = decode_visits(spark.createDataFrame([(v,) for v in values], "value string"))
+    assert [r.url for r in decoded.collect()] == ["1.50", "1e5", "12345678901234567890.12345678901234567890", "2.50", "[1.5]", None, "-0.0"]
+    plan = decoded.where("good AND user_id > 3")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_a_far_off_time_leaves_the_hot_key_split(spark):
     rows = spark.range(4000).select(F.lit("hot").alias("k"), (1_750_000_000 + F.col("id")).alias("ts"))
     rows = rows.unionByName(spark.createDataFrame([("hot", 0), ("other", 0)], "k string, ts long"))
