@@ -40,6 +40,11 @@ def with_previous_temp(readings: DataFrame, key: str = "id", chunk_rows: int | N
     return seq_ops.prev_value(chunked, [key], ORDER, chunk, "temp", "prev_temp").drop("__chunk")
 
 
+def alarm_messages(alarms: DataFrame) -> DataFrame:
+    """Jump alarms as topic messages: ``seq``, the sensor id as ``key``, and the alarm as JSON in ``value``."""
+    return alarms.select("seq", F.col("id").alias("key"), F.to_json(F.struct("id", "ts", "prev_temp", "temp")).alias("value"))
+
+
 # Seconds of a rising segment that are folded at a time.
 BLOCK_S = 600
 

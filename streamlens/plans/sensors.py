@@ -300,10 +300,7 @@ SELECT id, ts, seq, prev_temp, temp, temp - prev_temp AS jump FROM p WHERE abs(t
 
 def jump_alarm_messages(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Jump alarms as topic messages: key = sensor id, value = JSON of the alarm."""
-    found = alarms.jump_alarms(_usable(spark, data_dir), threshold, sized=_readings(spark, data_dir, ["id"]))
-    return found.select(
-        "seq", F.col("id").alias("key"),
-        F.to_json(F.struct("id", "ts", "prev_temp", "temp")).alias("value"))
+    return alarms.alarm_messages(temp_jump_alarms(spark, data_dir, threshold))
 
 
 def temp_rise_alarms(spark: SparkSession, data_dir: str, horizon_s: int = 10) -> DataFrame:

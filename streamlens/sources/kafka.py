@@ -8,13 +8,14 @@ topic and in tests.  The connector itself needs the ``spark-sql-kafka``
 package on the cluster's classpath.
 
 Spark's Kafka sink is at-least-once: a restarted micro-batch may publish
-again.  Exactly-once delivery comes from an idempotent or transactional file
-sink keyed by ``(topic, partition, offset)``, or from deduplicating on read
-with ``dedupe_by_position``.
+again.  ``streamlens.streaming.publishing`` publishes every message once, by
+asking a ``Topic`` what an interrupted batch had already sent.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,25 @@ def publish(df: DataFrame, brokers: str, topic: str, checkpoint: str | None = No
     return None
 
 
+@dataclass(frozen=True)
+class Topic:
+    """A topic whose messages carry their id in a header, so that it can tell which ones it holds."""
+
+    brokers: str
+    name: str
+
+    def send(self, messages: DataFrame) -> None:
+        """Publish ``id, key, value``."""
+        header = F.struct(F.lit("id").alias("key"), F.col("id").cast("string").cast("binary").alias("value"))
+        publish(messages.select("key", "value", F.array(header).alias("headers")), self.brokers, self.name, includeHeaders="true")
+
+    def ids_since(self, spark: SparkSession, ms: int) -> DataFrame:
+        """``id`` of the messages that the topic took from this time on."""
+        held = subscribe(spark, self.brokers, self.name, streaming=False, includeHeaders="true", startingTimestamp=str(ms),
+                         startingOffsetsByTimestampStrategy="latest")
+        return held.select(F.filter("headers", lambda h: h["key"] == "id")[0]["value"].cast("string").cast("bigint").alias("id"))
+
+
 def as_text(messages: DataFrame) -> DataFrame:
     """Messages with key and value decoded as UTF-8 text; nulls stay null."""
     return messages.select(
