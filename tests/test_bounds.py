@@ -7,6 +7,9 @@ import json
 import math
 from collections import Counter, defaultdict
 
+import pytest
+
+from streamlens.operators.words import heavy_hitters
 from streamlens.plans import logins, sensors, visits, words
 from tests.conftest import duck
 
@@ -100,3 +103,15 @@ def test_alarm_messages_parse_to_alarms(spark, odd_dir):
         assert body["ts"] == a["ts"]
         assert math.isclose(body["prev_temp"], a["prev_temp"]) and math.isclose(body["temp"], a["temp"])
         assert set(body) == {"id", "ts", "prev_temp", "temp"}
+
+
+@pytest.mark.parametrize("share", [0.005, 0.05])
+def test_heavy_hitters_among_very_many_rare_words(spark, share):
+    """Frequencies fall like 1/rank, and most words occur once; each task sees all of them."""
+    counts = {f"w{i}": 60_000 // i for i in range(1, 3000)}
+    tokens = spark.createDataFrame(list(counts.items()), "word string, n int").selectExpr("word", "explode(sequence(1, n)) AS i")
+    tokens = tokens.select("word").union(spark.range(300_000).selectExpr("concat('rare', id)")).repartition(6)
+    total = sum(counts.values()) + 300_000
+    got = {r.word: r.est_cnt for r in heavy_hitters(tokens, share).collect()}
+    assert {w for w, n in counts.items() if n >= share * total} <= set(got)
+    assert all(counts[w] >= 0.8 * share * total and abs(n - counts[w]) <= 0.2 * share * total for w, n in got.items())
