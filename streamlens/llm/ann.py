@@ -19,12 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.session import materialize
+
 #: Vectors that the graph and the network are fitted on, at most about.
 SAMPLE = 12_000
-PARTITIONS = 16
+#: Partitions, and vectors that make one more beyond them; the sample allows one for 50 of its vectors.
+PARTITIONS, PARTITION_VECTORS = 16, 200_000
 #: Share of a sampled vector's neighbours that the partitions looked through must hold.
 COVERAGE = 0.97
 GRAPH_NEIGHBOURS = 10
@@ -39,6 +42,10 @@ class Router:
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     probes: int
 
+    @property
+    def partitions(self) -> int:
+        return len(self.layers[3])
+
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         a, b, c, d = self.layers
         z = np.maximum(_unit(x) @ a + b, 0) @ c + d
@@ -126,7 +133,8 @@ def _fit(x: np.ndarray, target: np.ndarray, seed: int = 1, epochs: int = 40) ->
 
 def train(entries: DataFrame, vector: str = "vector", sample: int = SAMPLE, partitions: int = PARTITIONS) -> Router:
     """Fit partitions and network on about ``sample`` of the vectors, chosen by hash."""
-    share = sample / max(entries.count(), 1)
+    size = entries.count()
+    share, partitions = sample / max(size, 1), max(partitions, size // PARTITION_VECTORS)
     place = F.pmod(F.xxhash64(F.lit(7), F.col(vector)), F.lit(1 << 20)) / (1 << 20)
     chosen = entries.where(place < share).select(vector, place.alias("place"))
     rows = sorted(chosen.collect(), key=lambda r: (r["place"], r[vector]))
@@ -175,11 +183,47 @@ def _routed(rows: DataFrame, router: Router, probes: int) -> DataFrame:
     return routed.withColumn("part", F.explode("parts")).drop("parts")
 
 
-def _in_blocks(rows: DataFrame, size: int, *columns: str) -> DataFrame:
-    """Rows of a partition as arrays of about ``size``; a hash spreads them over as many blocks as it needs."""
-    blocks = rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))
-    spread = rows.join(F.broadcast(blocks), "part").withColumn("block", F.pmod(F.xxhash64(columns[0]), F.col("blocks")))
-    return spread.groupBy("part", "block").agg(F.collect_list(F.struct(*columns)).alias("rows")).drop("block")
+def _blocks(rows: DataFrame, size: int) -> DataFrame:
+    """``part, blocks``: how many blocks of about ``size`` rows each partition needs."""
+    return rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+
+
+def _of_hash(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.col("blocks")).cast("int")
+
+
+def _compare(stored: DataFrame, routed: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows that each routed query finds in every block of its partition; each pair of blocks is a row."""
+    sizes = F.broadcast(_blocks(stored, BLOCK_VECTORS))
+    vectors = stored.join(sizes, "part").withColumn("block", _of_hash("ids")).groupBy("part", "block").agg(
+        F.collect_list(F.struct("ids", "vector")).alias("stored"))
+    groups = F.broadcast(_blocks(routed, BLOCK_QUERIES))
+    queries = (routed.join(groups, "part").withColumn("group", _of_hash("id")).drop("blocks").join(sizes, "part")
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .groupBy("part", "block", "group").agg(F.collect_list(F.struct("id", "vector")).alias("asked")))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stored_rows, query_rows in zip(*batch.columns):
+                ids, x = stored_rows.values.field("ids"), _matrix(stored_rows.values.field("vector"))
+                asked_ids, q = query_rows.values.field("id").to_pylist(), _matrix(query_rows.values.field("vector"))
+                scores = q @ x.T
+                last = max(len(x) - k - 1, 0)
+                # Everything that may equal the last place, with room for the rounding of another order of sums.
+                least = np.partition(scores, last, axis=1)[:, last] - 1e-12 * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+                out = []
+                for row, query in enumerate(asked_ids):
+                    near = np.flatnonzero(scores[row] >= least[row])
+                    # The same sum for the same pair, wherever it is computed.
+                    exact = (x[near] * q[row]).sum(axis=1).tolist()
+                    found = [(-s, i) for s, at in zip(exact, near.tolist()) for i in ids[at].as_py() if i != query]
+                    out += [(query, i, -s) for s, i in sorted(found)[:k]]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(
+                    zip(*out), (pa.int64(), pa.int64(), pa.float64()))] if out else [
+                    pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=["query_id", "vec_id", "score"])
+
+    pairs = vectors.join(queries, ["part", "block"])
+    return pairs.select("stored", "asked").mapInArrow(rank, "query_id long, vec_id long, score double").distinct()
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -206,28 +250,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id", v
     entries = (rows.withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1)
                .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", "vector"))
     router = train(entries)
-    stored = _in_blocks(_routed(entries, router, 1), BLOCK_VECTORS, "ids", "vector")
-    routed = _in_blocks(_routed(asked, router, router.probes), BLOCK_QUERIES, "id", "vector")
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stored_rows, query_rows in zip(*batch.columns):
-                ids, x = stored_rows.values.field("ids"), _matrix(stored_rows.values.field("vector"))
-                asked_ids, q = query_rows.values.field("id").to_pylist(), _matrix(query_rows.values.field("vector"))
-                scores = q @ x.T
-                top = np.argpartition(-scores, min(k, len(x) - 1), axis=1)[:, :k + 1]
-                out = []
-                for row, query in enumerate(asked_ids):
-                    # The same sum for the same pair, wherever it is computed.
-                    exact = (x[top[row]] * q[row]).sum(axis=1).tolist()
-                    found = [(-s, i) for s, at in zip(exact, top[row].tolist()) for i in ids[at].as_py() if i != query]
-                    out += [(query, i, -s) for s, i in sorted(found)[:k]]
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(
-                    zip(*out), (pa.int64(), pa.int64(), pa.float64()))] if out else [
-                    pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names=["query_id", "vec_id", "score"])
-
-    pairs = stored.withColumnRenamed("rows", "stored").join(routed.withColumnRenamed("rows", "asked"), "part")
-    found = pairs.select("stored", "asked").mapInArrow(rank, "query_id long, vec_id long, score double").distinct()
+    stored = _routed(entries, router, 1)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+    found = materialize(best(_compare(stored, _routed(asked, router, router.probes), k)), "neighbours")
+    # Small partitions may hold fewer than k rows: such queries look through all of them.
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti")
+    if router.probes < router.partitions and short.limit(1).count():
+        more = best(_compare(stored, _routed(short, router, router.partitions), k))
+        found = found.join(short.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(more)
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -57,15 +57,19 @@ class _Phrases:
         self.shortest = min(owners, default=window)
 
 
-def _blocks(items: DataFrame, name: str, text: str) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+def _blocks(items: DataFrame, name: str, text: str, window: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """Items in blocks of up to ``BLOCK_WORDS`` words; a longer one comes in parts that share no window but hold all."""
     block, size = [], 0
     for key, value in items.select(F.col(name).cast("string"), text).toLocalIterator():
         found = words(value)
-        if block and size + len(found) > BLOCK_WORDS:
-            yield block
-            block, size = [], 0
-        block.append((key, found))
-        size += len(found)
+        part = max(BLOCK_WORDS, window)
+        for start in range(0, max(len(found) - window + 1, 1), part - window + 1):
+            some = found[start:start + part]
+            if block and size + len(some) > BLOCK_WORDS:
+                yield block
+                block, size = [], 0
+            block.append((key, some))
+            size += len(some)
     yield block
 
 
@@ -145,7 +149,7 @@ def find(docs: DataFrame, items: DataFrame, text: str = "text", item: str = "ite
     back once, repeated rows too; a column named like ``output`` is replaced.
     """
     docs = docs.drop(output).withColumn(output, F.lit(None).cast(_FOUND))
-    for block in _blocks(items, item, item_text):
+    for block in _blocks(items, item, item_text, window):
         docs = _scan(docs, text, docs.sparkSession.sparkContext.broadcast(_Phrases(block, window)))
     return docs
 

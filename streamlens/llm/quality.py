@@ -29,6 +29,10 @@ DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
 
+class TooFewLabels(ValueError):
+    """There are not enough labelled texts to learn from."""
+
+
 @dataclass(frozen=True)
 class CompressionModel:
     good: bytes
@@ -70,7 +74,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
     same on every run.  Rows with a null label, and texts above
     ``max_text_bytes``, are left out of the sample (never out of scoring).
     Every other row of the sample feeds the dictionaries, the rest the
-    calibration.  Raises ``ValueError`` if a class has fewer than 4 rows.
+    calibration.  Raises ``TooFewLabels`` if a class has fewer than 4 rows.
     """
     place = F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(1 << 20)) / (1 << 20)
     rows = labelled.where(F.col(label).isin(0, 1))
@@ -84,7 +88,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
                 for value in (0, 1)}
     for value, texts in by_class.items():
         if len(texts) < 4:
-            raise ValueError(f"label {value} has {len(texts)} rows; 4 are needed")
+            raise TooFewLabels(f"label {value} has {len(texts)} rows; 4 are needed")
     good, bad = (_dictionary(by_class[value][::2]) for value in (1, 0))
     sizer = _Sizer(good, bad)
     held = [(sizer.features(t), value) for value, texts in by_class.items() for t in texts[1::2]]

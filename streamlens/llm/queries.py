@@ -78,18 +78,23 @@ def _held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> quality.CompressionModel:
-    """The classifier learned from labelled documents outside the held-out fifth."""
+def quality_score(spark: SparkSession, data_dir: str) -> Column:
+    """Score of a text by the classifier learned from labelled documents outside the held-out fifth.
+
+    Where there are too few labels to learn from, every text scores 0.5.
+    """
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where(~_held_out() & F.col("quality").isNotNull())
     texts = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    return quality.train(labels.join(texts, "doc_id"), label="quality")
+    try:
+        return quality.score(quality.train(labels.join(texts, "doc_id"), label="quality"))
+    except quality.TooFewLabels:
+        return F.lit(0.5)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, and the decision on it."""
-    model = quality_model(spark, data_dir)
     scored = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select(
-        "doc_id", _held_out().alias("held_out"), quality.score(model).alias("score"))
+        "doc_id", _held_out().alias("held_out"), quality_score(spark, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
@@ -150,7 +155,7 @@ def _written_tokens(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return docs.where(quality.score(quality_model(spark, data_dir)) >= QUALITY_THRESHOLD)
+    return docs.where(quality_score(spark, data_dir) >= QUALITY_THRESHOLD)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -73,10 +73,16 @@ class _Encoder(dict):
         if lower != piece:
             return self[lower]
         word = piece.rstrip(string.punctuation)
-        if self.parts and word and word != piece and word[-1].isalpha():
+        if self.parts and word and word != piece and self._ends_in_letter(word):
             return self[word] + self[piece[len(word):]]
         return None
 
+    def _ends_in_letter(self, word: str) -> bool:
+        """Whether punctuation after ``word`` stays apart: some letters end in a mark once they are normalized."""
+        if word[-1].isascii() or self.tokenizer.normalizer is None:
+            return word[-1].isalpha()
+        return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from streamlens.llm import collocations, divergence, maxproduct, queries
 
 ODD_TEXTS = [None, "", " \n ", "!!!", "one", "é" * 50, "A\tb  c", "x\x00y z\r\nz", ". , ;"]
@@ -185,3 +186,13 @@ def test_reports_on_a_data_folder(spark, table_dir):
     whole = {i: np.floor(64 * v.astype(np.float64)).astype(int).tolist() for i, v in vectors.items()}
     assert sorted(map(tuple, queries.largest_products(spark, folder).collect())) == sorted(
         plain_products(whole, {i: v for i, v in whole.items() if i % 20 == 0}, 20))
+
+
+def test_all_reports_and_the_pipeline_take_empty_tables(spark, table_dir):
+    folder = table_dir(documents=([], "doc_id long, text string, lang string, source string, n_chars long"),
+                       labels=([], "doc_id long, quality int, toxic int"), pages=([], "page_id long, url string, html string"),
+                       benchmark=([], "item_id string, text string"), embeddings=([], "vec_id long, embedding array<float>"))
+    for query in (queries.nearest_vectors, queries.page_archives, queries.page_texts, queries.surrogate_texts, queries.mixed_sources,
+                  queries.benchmark_leaks, queries.near_duplicate_classes, queries.without_repeats, queries.token_files,
+                  queries.document_quality, corpus_pipeline.run):
+        assert query(spark, folder).count() == 0, query.__name__

@@ -78,6 +78,16 @@ def test_leaks_match_a_direct_search(spark, monkeypatch):
             assert len(re.findall(r"[0-9A-Za-z\u0080-\U0010ffff]+", kept)) == len(words) - len(hit)
 
 
+def test_an_item_with_very_many_words_is_found_whole(spark):
+    item = " ".join(f"w{i}" for i in range(70_000))
+    texts = [item, "start " + item[-600:] + " end", "w1 w2"]
+    found = decontaminate.find(documents(spark, texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    leaks = {r.doc_id: r.leak for r in found.collect()}
+    inside = len(item[-600:].split()) - (item[-601] != " ")
+    assert [leaks[i].n_hit for i in range(3)] == [70_000, inside, 0] and leaks[0]["items"] == ["1"]
+
+
+
 def test_no_items_no_leaks(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r.leak.n_hit for r in decontaminate.find(documents(spark, ODD_TEXTS), none).collect()} == {0}
@@ -217,6 +227,16 @@ def test_coded_ids_come_back():
     assert all((a == b).all() for a, b in zip(code.decode(blocks), parts))
 
 
+def test_pieces_get_the_ids_of_the_tokenizer():
+    """Letters that end in a mark once normalized join the punctuation after them."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), tokenfile._Encoder(path)
+    for text in ["GEREKL\u0130.", "\u092c\u095c, x", "\ufb2a!", "caf\u00e9. CAFE\u0301.", "\u039f\u0394\u039f\u03a3. it's. 5."]:
+        assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_table_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
