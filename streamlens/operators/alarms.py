@@ -66,10 +66,11 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     than its predecessor always starts a new run, and between such breaks
     (a strictly rising *segment*) runs only split by deadline: each run takes
     every reading up to its deadline and the next one starts at the first
-    reading after it.  Segments are found with the chunked scans.  Their
-    readings are then counted per second, which bounds a block of ``block_s``
-    seconds however many readings it holds.  Blocks are folded in parallel:
-    ``_open_runs`` tells each which run is open when it starts.
+    reading after it.  Segments are found with the chunked scans.  A segment's
+    first run is its readings within the horizon; only what comes later, which
+    is rare, has to be folded.  It is counted per second first, which bounds a
+    block of ``block_s`` seconds however many readings it holds.  Blocks are
+    folded in parallel: ``_open_runs`` tells each which run is open when it starts.
 
     ``seq`` is unique.  Columns: id, run_start, deadline, count.
     """
@@ -77,14 +78,19 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     prev = seq_ops.prev_value(rows, [key], ORDER, chunk, "temp", "__prev_temp")
     starts = prev.withColumn(
         "__seg_mark", F.when(F.col("__prev_temp").isNull() | (F.col("temp") <= F.col("__prev_temp")),
-                             F.col("seq")))
+                             F.struct("seq", "ts")))
     seg = seq_ops.last_nonnull(starts, [key], ORDER, chunk, "__seg_mark", "segment")
     seg = seq_ops.last_nonnull(seg, [key], ORDER, chunk, "__seg_mark", "__prev_segment", inclusive=False)
     # The reading after a segment tells whether its last run reached the deadline.
     closers = seg.where(F.col("__seg_mark").isNotNull() & F.col("__prev_segment").isNotNull()).select(
-        F.col("__prev_segment").alias("segment"), F.col("ts").alias("next_ts"))
-    seconds = seg.groupBy(key, "segment", "ts").agg(F.count(F.lit(1)).alias("n"))
-    blocks = seconds.groupBy(key, "segment", F.floor(F.col("ts") / block_s).alias("block")).agg(
+        F.col("__prev_segment.seq").alias("segment"), F.col("ts").alias("next_ts"))
+    first_ts = F.col("segment.ts")
+    seconds = seg.groupBy(key, F.col("segment.seq").alias("segment"), first_ts.alias("start"),
+                          F.when(F.col("ts") > first_ts + F.lit(horizon_s), F.col("ts")).alias("ts")).agg(F.count(F.lit(1)).alias("n"))
+    # A plain test of ``ts`` would move before the counting and count everything twice.
+    first_runs = seconds.where(F.when(F.col("n") > 0, F.col("ts").isNull())).select(key, "segment", "start", F.col("n").alias("count"))
+    later = seconds.where(F.when(F.col("n") > 0, F.col("ts").isNotNull()))
+    blocks = later.groupBy(key, "segment", F.floor(F.col("ts") / block_s).alias("block")).agg(
         F.array_sort(F.collect_list(F.struct("ts", "n"))).alias("seconds"))
     blocks = blocks.join(_open_runs(blocks, horizon_s), ["segment", "block"], "left")
 
@@ -100,7 +106,7 @@ def rise_alarms(readings: DataFrame, horizon_s: int = 10, key: str = "id",
     none_yet = F.struct(F.col("open_since").alias("start"), F.lit(0).cast("bigint").alias("n"),
                         F.array().cast("array<struct<start:bigint,n:bigint>>").alias("runs"))
     runs = blocks.select(key, "segment", F.inline(F.aggregate("seconds", none_yet, step, closed)))
-    runs = runs.groupBy(key, "segment", "start").agg(F.sum("n").alias("count")).where("count >= 2")
+    runs = runs.groupBy(key, "segment", "start").agg(F.sum("n").alias("count")).unionByName(first_runs).where("count >= 2")
     deadline = F.col("start") + F.lit(horizon_s)
     return runs.join(closers, "segment", "left").where(F.col("next_ts").isNull() | (F.col("next_ts") > deadline)).select(
         key, F.col("start").alias("run_start"), deadline.alias("deadline"), "count")
