@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.session import materialize
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg\b(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+(?<=/)>"
@@ -250,7 +252,8 @@ def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
     votes = pages.select(host(url).alias("host"), html).mapInArrow(
         vote, "host string, path string, votes long, content long, pages long")
-    sums = votes.groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("votes", "content", "pages")])
+    # Written once, as the votes are read three times and pages are slow to parse.
+    sums = materialize(votes.groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("votes", "content", "pages")]), "votes")
     winners = sums.groupBy("host").agg(
         F.min_by("path", F.when(F.col("votes").isNotNull(), F.struct(-F.col("votes"), F.length("path"), "path"))).alias("path"),
         F.max(F.when(F.col("path") == "", F.col("pages"))).alias("of"))
@@ -268,7 +271,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
     named like ``output`` is replaced, and names that begin with ``__host`` are
     taken.
     """
-    paths = host_paths(pages, url, html).toDF("__host", "__host_path", "__host_agreed")
+    # As a table its size is known: where it is small, Spark broadcasts it and leaves the pages in their place.
+    paths = materialize(host_paths(pages, url, html), "host-paths").toDF("__host", "__host_path", "__host_agreed")
 
     @F.udf("string", useArrow=True)
     def extracted(page, path, agreed):
