@@ -37,6 +37,8 @@ from streamlens.session import materialize
 LENGTH, ANCHOR = 200, 100
 #: Bytes of text whose strings make one run, unless a single document has more.
 RUN_BYTES = 8_000_000
+#: Strings that meet in one range and are merged in memory, about.
+RANGE_STRINGS = 250_000
 #: Strings with a first symbol more frequent than this in a run are dealt out by both symbols.
 FREQUENT = 8
 
@@ -94,7 +96,8 @@ def _grouped(text: bytes) -> tuple[np.ndarray, ...]:
     hashes = _Hashes(text)
     anchor, first, last = anchored(hashes, len(text))
     around = _mix(hashes.of(first, last + LENGTH) + (anchor - first).astype(np.uint64))
-    return hashes.of(anchor, anchor + ANCHOR), around, first, last - first
+    # Anchors have the smallest hashes, which would nearly all fall into the first ranges.
+    return _mix(hashes.of(anchor, anchor + ANCHOR)), around, first, last - first
 
 
 def _single(text: bytes, ranges: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -229,13 +232,14 @@ def _rows(entries: np.ndarray) -> pa.RecordBatch:
         ("key", np.int64), ("start", np.int32), ("more", np.int32), ("shared", np.int32))], names=["key", "start", "more", "shared"])
 
 
-def _sorted_neighbours(texts: DataFrame, strings, least: int) -> DataFrame:
+def _sorted_neighbours(texts: DataFrame, strings, least: int, expected: int) -> DataFrame:
     """Merge sort of the strings of all texts: entries that share ``least`` symbols (1 or 2) with another.
 
-    ``texts`` has the columns ``key`` and ``text``, and what else ``strings``
-    takes after the text.
+    ``texts`` has the columns ``id``, ``key`` and ``text``, and what else
+    ``strings`` takes after the text.  About ``expected`` strings decide the
+    number of ranges, so that a range stays small however many texts there are.
     """
-    ranges = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-expected // RANGE_STRINGS))
 
     def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols, entries, size = [], [], 0
@@ -249,14 +253,15 @@ def _sorted_neighbours(texts: DataFrame, strings, least: int) -> DataFrame:
                 pa.array([b for _, b in packed + lots], pa.binary())], names=["range", "sorted", "run"])
 
         for batch in batches:
-            for key, text, *rest in zip(*batch.columns):
+            for _, key, text, *rest in zip(*batch.columns):
                 data = text.as_py().encode()
                 first, second, start, more = strings(data, *[np.array([[r["start"], r["more"]] for r in x.as_py()]) for x in rest])
                 entry = np.zeros(len(start), _ENTRY)
                 entry["key"], entry["start"], entry["more"] = key.as_py(), start, more
                 symbols.append(np.stack([first, second], axis=1))
                 entries.append(entry)
-                size += len(data)
+                # A string takes more memory than a byte of text, and there may be one for each byte.
+                size += max(len(data), 8 * len(start))
                 if size >= RUN_BYTES:
                     yield send()
                     symbols, entries, size = [], [], 0
@@ -306,12 +311,16 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("id", "text"))
     long = docs.where(F.octet_length("text") >= LENGTH)
-    groups = materialize(_sorted_neighbours(long.select("key", "text"), _grouped, 1), "repeated-anchors")
+    size = long.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # An anchor serves half its length in windows on average.
+    groups = materialize(_sorted_neighbours(long.select("id", "key", "text"), _grouped, 1, 2 * size // ANCHOR), "repeated-anchors")
     # Windows of an anchor whose surroundings differ are compared one by one, also
     # with those of surroundings that repeat as a whole.
     whole, edges = groups.where("shared >= 2"), groups.where("shared != 2")
+    windows = edges.agg(F.sum(F.col("more") + 1)).first()[0] or 0
     edges = edges.groupBy("key").agg(F.collect_set(F.struct("start", "more")).alias("ranges"))
-    single = _sorted_neighbours(long.join(edges, "key").select("key", "text", "ranges"), _single, 2)
+    # The same columns as in the last join, so that the texts are exchanged once for both.
+    single = _sorted_neighbours(docs.join(edges, "key").select("id", "key", "text", "ranges"), _single, 2, windows)
     starts = whole.unionByName(single).groupBy("key").agg(F.collect_set(F.struct("start", "more")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
