@@ -43,8 +43,7 @@ def running_watermark(df: DataFrame, arrival: str, event_time: str, delay_s: int
     first row gets null.
     """
     bucketed, bucket = seq_ops.in_ranges(df, arrival, target_rows, max_buckets, "__bucket")
-    marked = seq_ops.running(bucketed, [], [arrival], bucket, event_time, "max", "__seen",
-                             inclusive=False, broadcast_carry=True)
+    marked = seq_ops.running(bucketed, [], [arrival], bucket, event_time, "max", "__seen", inclusive=False)
     return marked.withColumn(out, (F.col("__seen") - F.lit(delay_s)).cast("bigint")).drop("__seen", "__bucket")
 
 

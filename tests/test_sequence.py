@@ -103,3 +103,33 @@ def test_keys_within_the_target_are_not_cut(spark):
     assert seq_ops.chunked(df, ["k"], "ts", 100)[1] is None
     assert seq_ops.chunked(df, ["k"], "ts", 10, sized=df.where("ts < 5"))[1] is None
     assert seq_ops.chunked(df.where("ts < 0"), ["k"], "ts", 1)[1] is None
+
+
+def exchanged_rows(df):
+    """Rows that the plan of ``df`` sends through exchanges, broadcasts aside."""
+    df.collect()
+    todo, rows = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        name = node.getClass().getSimpleName()
+        inner = [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else [node.plan()] if name.endswith("QueryStageExec") else []
+        children = node.children()
+        todo += inner + [children.apply(i) for i in range(children.size())]
+    return rows
+
+
+@pytest.fixture
+def one_hot_key(spark):
+    """300 of 6,300 rows belong to a key that is cut when a chunk has 100 rows."""
+    rows = [("hot", t, t, float(t % 7)) for t in range(300)]
+    rows += [(f"k{k}", t, 1000 * (k + 1) + t, float(t % 5)) for k in range(100) for t in range(60)]
+    return spark.createDataFrame(rows, "id STRING, ts BIGINT, seq BIGINT, temp DOUBLE")
+
+
+def test_scans_of_a_table_with_a_cut_key_exchange_it_once(one_hot_key):
+    rows, chunk = seq_ops.chunked(one_hot_key, ["id"], "ts", 100)
+    rows = seq_ops.prev_value(rows, ["id"], ["ts", "seq"], chunk, "temp", "before")
+    rows = seq_ops.last_nonnull(rows, ["id"], ["ts", "seq"], chunk, "ts", "next_ts", inclusive=False, reverse=True)
+    assert 6_300 <= exchanged_rows(rows) < 2 * 6_300
