@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import lateness
 from streamlens.operators import sequence as seq_ops
+from streamlens.plans import sensors
 
 
 def random_rows(seed: int, n: int = 400):
@@ -133,3 +134,13 @@ def test_scans_of_a_table_with_a_cut_key_exchange_it_once(one_hot_key):
     rows = seq_ops.prev_value(rows, ["id"], ["ts", "seq"], chunk, "temp", "before")
     rows = seq_ops.last_nonnull(rows, ["id"], ["ts", "seq"], chunk, "ts", "next_ts", inclusive=False, reverse=True)
     assert 6_300 <= exchanged_rows(rows) < 2 * 6_300
+
+
+@pytest.mark.parametrize("job", [sensors.group_session])
+def test_jobs_exchange_readings_for_copies_and_for_order_only(spark, one_hot_key, tmp_path, job):
+    one_hot_key.write.parquet(str(tmp_path / "train_readings.parquet"))
+    spark.conf.set(seq_ops.TARGET_ROWS_SETTING, "100")
+    try:
+        assert exchanged_rows(job(spark, str(tmp_path))) < 3 * 6_300
+    finally:
+        spark.conf.unset(seq_ops.TARGET_ROWS_SETTING)
