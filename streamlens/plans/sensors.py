@@ -60,7 +60,8 @@ FROM train_readings
 
 def partition_custom(spark: SparkSession, data_dir: str, hot_id: str = HOT_SENSOR) -> DataFrame:
     """Readings placed by a rule: the hot sensor in partition 0, all others in 1."""
-    df = _readings(spark, data_dir, ["seq", "id"])
+    # In order, neighbouring rows are alike, and what one partition takes in compresses better.
+    df = _readings(spark, data_dir, ["seq", "id"]).sortWithinPartitions("id", "seq")
     rule = F.when(F.col("id") == F.lit(hot_id), F.lit(0)).otherwise(F.lit(1))
     return routing.place_by_rule(df, rule, 2, "partition").select("seq", "id", "partition")
 

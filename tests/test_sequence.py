@@ -144,3 +144,10 @@ def test_jobs_exchange_readings_for_copies_and_for_order_only(spark, one_hot_key
         assert exchanged_rows(job(spark, str(tmp_path))) < 3 * 6_300
     finally:
         spark.conf.unset(seq_ops.TARGET_ROWS_SETTING)
+
+
+def test_placed_readings_lie_together_by_sensor(spark, tmp_path):
+    rows = [(f"k{i % 7}", i) for i in range(700)]
+    spark.createDataFrame(rows, "id STRING, seq BIGINT").coalesce(1).write.parquet(str(tmp_path / "train_readings.parquet"))
+    ids = [r["id"] for r in sensors.partition_custom(spark, str(tmp_path)).collect()]
+    assert len(ids) == 700 and sum(a != b for a, b in zip(ids, ids[1:])) == 6
