@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from streamlens.operators import lateness
 from streamlens.operators import sequence as seq_ops
-from streamlens.plans import sensors
+from streamlens.plans import sensors, series
 
 
 def random_rows(seed: int, n: int = 400):
@@ -136,7 +136,7 @@ def test_scans_of_a_table_with_a_cut_key_exchange_it_once(one_hot_key):
     assert 6_300 <= exchanged_rows(rows) < 2 * 6_300
 
 
-@pytest.mark.parametrize("job", [sensors.group_session])
+@pytest.mark.parametrize("job", [sensors.group_session, series.watch_routes])
 def test_jobs_exchange_readings_for_copies_and_for_order_only(spark, one_hot_key, tmp_path, job):
     one_hot_key.write.parquet(str(tmp_path / "train_readings.parquet"))
     spark.conf.set(seq_ops.TARGET_ROWS_SETTING, "100")
