@@ -1,15 +1,15 @@
-"""Phrases whose words belong together, from counts of their longest windows alone.
+"""Phrases whose words belong together.
 
-Every word of a piece of text opens one window: itself and the words after it,
-padded with nulls where the piece ends.  Only these windows are counted.  The
-count of a shorter phrase is the sum over all windows that begin with it, so a
-``ROLLUP`` of the counted windows gives the counts of all phrases and words of
-a language, and its number of words, without another pass over the text.
+A phrase cannot occur more often than its parts.  Phrases are therefore
+counted by length, words first, and a longer phrase only where the two phrases
+one word shorter that it begins and ends with are frequent themselves.  Most
+runs of words in a text are rare, so most are never shuffled.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Scores are parts of this.
 SCALE = 1_000_000
 
+#: Frequent phrases are marked in a table of so many bits, a power of two, which bounds its size.
+MARKS = 1 << 26
+
 
 def windows(docs: DataFrame, longest: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per word: ``lang``, the word ``w1`` and the words ``w2`` ... that follow it in its piece, or nulls."""
@@ -33,33 +36,43 @@ def windows(docs: DataFrame, longest: int, text: str = "text", lang: str = "lang
     return words.select("lang", *leads).select("lang", F.inline(F.arrays_zip(*[f"w{i}" for i in range(1, longest + 1)])))
 
 
+def _mark(words: Sequence[str | Column]) -> Column:
+    """The bit that stands for some words of a language; different words may share one."""
+    return F.xxhash64("lang", *words).bitwiseAND(F.lit(MARKS - 1))
+
+
+def with_frequent_parts(rows: DataFrame, names: Sequence[str], shorter: DataFrame) -> DataFrame:
+    """Rows whose words ``names``, without the last and without the first, are phrases in ``shorter``.
+
+    Two phrases can share a bit, so a few other rows pass too: only counting tells.
+    """
+    words = F.split("phrase", " ")
+    cells = shorter.select(_mark([F.get(words, i) for i in range(len(names) - 1)]).alias("mark")).groupBy(
+        F.shiftright("mark", 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 63 AS int))")).alias("bits"))
+    bit = F.getbit(cells["bits"], F.col("mark").bitwiseAND(F.lit(63)).cast("int"))
+    for part in (names[:-1], names[1:]):
+        rows = rows.withColumn("mark", _mark(part)).join(
+            F.broadcast(cells), (F.shiftright("mark", 6) == cells["cell"]) & (bit == 1), "left_semi").drop("mark")
+    return rows
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int, text: str = "text", lang: str = "lang") -> DataFrame:
     """``lang, words, phrase, f`` of all phrases of up to ``longest`` words that occur ``least`` times.
 
     A row with 0 ``words`` and an empty phrase holds the number of words of the
-    language.  The longest windows are most of the data, so they are shuffled
-    once, as one string each, and only without their last word once more:
-    ``ROLLUP`` copies its input for every level.
+    language.  The texts are read once for every length.
     """
-    names = [f"w{i}" for i in range(1, longest)]
-    counted = windows(docs, longest, text, lang).groupBy(
-        "lang", F.concat_ws(" ", *names, f"w{longest}").alias("phrase")).agg(F.count(F.lit(1)).alias("f"))
-    shorter = counted.groupBy("lang", F.call_function("substring_index", "phrase", F.lit(" "), F.lit(longest - 1)).alias("phrase")).agg(
-        F.sum("f").alias("f"))
-    words = F.split("phrase", " ")
-    sums = shorter.select("lang", "f", *[F.get(words, i).alias(name) for i, name in enumerate(names[:-1])]).rollup(
-        "lang", *names[:-1]).agg(F.sum("f").alias("f"), F.grouping_id().alias("level"))
-    # The level has one bit for every column summed over; other nulls are padding, not words.
-    size = longest - 2 - F.bit_count("level").cast("int")
-    phrase = F.array_compact(F.array(*names[:-1]))
-    sums = sums.where((size >= 0) & (F.size(phrase) == size) & ((F.col("f") >= least) | (size == 0))).select(
-        "lang", size.alias("words"), F.concat_ws(" ", phrase).alias("phrase"), "f")
-    for n, rows in ((longest, counted), (longest - 1, shorter)):
-        # One condition on the count and the words: alone, the latter would be tested before
-        # the counting, and the text would be read and shuffled again for each part.
-        full = rows.where(F.when(F.col("f") >= least, F.size(words) == n))
-        sums = sums.unionByName(full.withColumn("words", F.lit(n)))
-    return sums
+    words = materialize(windows(docs, 1, text, lang).groupBy("lang", F.col("w1").alias("phrase")).agg(
+        F.count(F.lit(1)).alias("f")), "words")
+    found = words.groupBy("lang").agg(F.sum("f").alias("f")).select("lang", F.lit(0).alias("words"), F.lit("").alias("phrase"), "f")
+    frequent = words.where(F.col("f") >= least)
+    for n in range(2, longest + 1):
+        found = found.unionByName(frequent.withColumn("words", F.lit(n - 1)))
+        names = [f"w{i}" for i in range(1, n + 1)]
+        rows = with_frequent_parts(windows(docs, n, text, lang).where(F.col(names[-1]).isNotNull()), names, frequent)
+        frequent = materialize(rows.groupBy("lang", F.concat_ws(" ", *names).alias("phrase")).agg(
+            F.count(F.lit(1)).alias("f")).where(F.col("f") >= least), "phrases")
+    return found.unionByName(frequent.withColumn("words", F.lit(longest)))
 
 
 def _part(start: int | Column, words: int | Column) -> Column:
@@ -85,7 +98,7 @@ def mine(docs: DataFrame, longest: int = 3, least: int = 10, covered_percent: in
     phrase's bytes.  Null texts are empty, a null language is ``und``; other
     columns are not read, and no documents give no rows.
     """
-    counts = materialize(phrase_counts(docs, longest, least, text, lang), "phrases")
+    counts = phrase_counts(docs, longest, least, text, lang)
     phrases = counts.where("words >= 2").withColumnRenamed("f", "a")
     if longest > 2:
         inside = F.array(*[F.when((F.col("words") > size) & (F.col("words") >= start + size), _part(start, size))

@@ -78,6 +78,20 @@ def test_phrases_equal_plain_counts(spark, longest, least, top):
     assert len(expected) > 20 and sorted(map(tuple, found.collect())) == expected
 
 
+def test_phrases_that_share_a_mark_are_counted_apart(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "MARKS", 64)
+    rows = corpus(2, 60)
+    assert sorted(map(tuple, collocations.mine(frame(spark, rows)).collect())) == sorted(plain_phrases(rows, 3, 10, 50, 2000))
+
+
+def test_only_windows_with_frequent_parts_are_counted(spark):
+    """Words that occur once, as most do, must not multiply the phrases to be counted."""
+    docs = spark.createDataFrame([(" ".join(f"r{i}x{j} new york" for j in range(50)), "en") for i in range(40)], "text string, lang string")
+    shorter = spark.createDataFrame([("en", "new"), ("en", "york")], "lang string, phrase string")
+    found = collocations.with_frequent_parts(collocations.windows(docs, 2), ["w1", "w2"], shorter)
+    assert found.where("w1 = 'new' AND w2 = 'york'").count() == 2000 and found.count() < 2010
+
+
 def plain_audit(rows, least, top):
     docs, by_group, groups = defaultdict(Counter), defaultdict(Counter), set()
     for _, text, lang, source in rows:
