@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,6 +53,26 @@ class _Encoder(dict):
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.folds = normalizer is not None and normalizer.normalize_str("Az") == "az"
         self.parts = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
+        self.model, self.spelling = self.tokenizer.model, self._spelling()
+
+    def _spelling(self) -> dict[int, str]:
+        """How the model spells letters, if any word of them is a single part spelled letter by letter.
+
+        Such words need neither normalizing nor splitting.  Other characters become a null.
+        """
+        def parts(text: str) -> list[str]:
+            if self.tokenizer.normalizer is not None:
+                text = self.tokenizer.normalizer.normalize_str(text)
+            return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        spelling = defaultdict(lambda: "\0")
+        if self.tokenizer.pre_tokenizer is not None and not any(token.isalpha() for token in self.special):
+            # Latin letters: none of them joins its neighbours when it is normalized.
+            found = {c: parts(c) for c in map(chr, range(0x250)) if c.isalpha()}
+            found = {c: part[0] for c, part in found.items() if len(part) == 1}
+            if parts("".join(found)) == ["".join(found.values())]:
+                spelling.update({ord(c): part for c, part in found.items()})
+        return spelling
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > 400_000:
@@ -61,7 +82,12 @@ class _Encoder(dict):
         if value is None:
             value = self._known(piece)
         if value is None:
-            value = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.id_type).tobytes()
+            spelled = piece.translate(self.spelling)
+            if piece and "\0" not in spelled:
+                ids = [token.id for token in self.model.tokenize(spelled)]
+            else:
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            value = np.array(ids, self.id_type).tobytes()
         self[piece] = value
         return value
 

@@ -237,6 +237,19 @@ def test_pieces_get_the_ids_of_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_letters_are_encoded_without_being_split():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), tokenfile._Encoder(path)
+    odd = [f"x{chr(c)}Y {chr(c)}" for c in range(0x20, 0x250)]
+    for text in odd:
+        assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = None  # only the model is needed from here on
+    text = "stra\u00dfenlaternchen \u00c9t\u00e9s unheardofword"
+    assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_table_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
