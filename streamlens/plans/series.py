@@ -29,11 +29,10 @@ def watch_routes(spark: SparkSession, data_dir: str, threshold: float = 10.0, si
     same rows on a live stream.
     """
     rows, chunk = seq_ops.chunked(_usable(spark, data_dir), ["id"], "ts", sized=read_table(spark, data_dir, "train_readings", ["id"]))
-    rows = seq_ops.prev_value(rows, ["id"], ORDER, chunk, "temp", "prev_temp")
-    rows = seq_ops.last_nonnull(rows, ["id"], ORDER, chunk, "ts", "next_ts", inclusive=False, reverse=True)
+    rows = seq_ops.neighbours(rows, ["id"], ORDER, chunk, ["ts", "temp"], "before", "after")
     # Equal temperatures never alarm, whatever the threshold (infinities included).
-    jumped = (F.abs(F.col("temp") - F.col("prev_temp")) >= F.lit(threshold)) & (F.col("temp") != F.col("prev_temp"))
-    fell_silent = F.col("next_ts").isNull() | (F.col("next_ts") - F.col("ts") > F.lit(silence_s))
+    jumped = (F.abs(F.col("temp") - F.col("before.temp")) >= F.lit(threshold)) & (F.col("temp") != F.col("before.temp"))
+    fell_silent = F.col("after").isNull() | (F.col("after.ts") - F.col("ts") > F.lit(silence_s))
 
     def due(route: str, delay_s: int = 0):
         return F.struct(F.lit(route).alias("route"), (F.col("ts") + F.lit(delay_s)).alias("emit_ts"))

@@ -106,6 +106,23 @@ def test_keys_within_the_target_are_not_cut(spark):
     assert seq_ops.chunked(df.where("ts < 0"), ["k"], "ts", 1)[1] is None
 
 
+@pytest.mark.parametrize("seed,chunk_rows", [(1, 1), (2, 4), (3, 150), (4, 1000)])
+def test_neighbours_match_brute_force(spark, seed, chunk_rows):
+    rows = random_rows(seed)
+    df, chunk = seq_ops.chunked(spark.createDataFrame(rows, "k STRING, ts BIGINT, i BIGINT, v DOUBLE"), ["k"], "ts", chunk_rows)
+    found = seq_ops.neighbours(df, ["k"], ["ts", "i"], chunk, ["i", "v"], "before", "after").collect()
+    ordered, want = sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])), {}
+    for left, row, right in zip([(0,), *ordered], ordered, [*ordered[1:], (0,)]):
+        want[row[2]] = tuple(other[2:] if other[0] == row[0] else None for other in (left, right))
+    assert {r.i: (r.before and tuple(r.before), r.after and tuple(r.after)) for r in found} == want and len(found) == len(rows)
+
+
+def test_watch_routes_sort_the_readings_once(spark, one_hot_key, tmp_path):
+    one_hot_key.write.parquet(str(tmp_path / "train_readings.parquet"))
+    plan = series.watch_routes(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 def exchanged_rows(df):
     """Rows that the plan of ``df`` sends through exchanges, broadcasts aside."""
     df.collect()
