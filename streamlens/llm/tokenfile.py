@@ -14,13 +14,16 @@ before the block), ``doc_ids`` and ``sizes`` (tokens of each document),
 from __future__ import annotations
 
 import os
+import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,9 +33,13 @@ from streamlens.session import discard, materialize
 #: A block ends with the document that fills it up to so many tokens.
 BLOCK_TOKENS = 65_536
 CHECKPOINT = 256
+#: About so many bytes of text are encoded at once.
+TEXT_BYTES = 8 << 20
 #: Bits of the longest code word; 2 to this power bounds the ids in use.
 LONGEST = 16
 
+_PUNCTUATION = re.escape(string.punctuation)
+
 
 class _Encoder(dict):
     """Ids of the pieces of a text between spaces, as bytes; pieces met lately are remembered.
@@ -54,6 +61,9 @@ class _Encoder(dict):
         self.folds = normalizer is not None and normalizer.normalize_str("Az") == "az"
         self.parts = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
         self.model, self.spelling = self.tokenizer.model, self._spelling()
+        #: Finds punctuation after a letter that the model can spell; without such letters, nothing.
+        letters = "".join(map(chr, self.spelling)) if self.parts else ""
+        self.ending = f"[{letters}][{_PUNCTUATION}]+$" if letters else "$^."
 
     def _spelling(self) -> dict[int, str]:
         """How the model spells letters, if any word of them is a single part spelled letter by letter.
@@ -79,18 +89,20 @@ class _Encoder(dict):
             self.older = dict(self)
             self.clear()
         value = self.older.get(piece)
-        if value is None:
-            value = self._known(piece)
         if value is None:
             spelled = piece.translate(self.spelling)
-            if piece and "\0" not in spelled:
-                ids = [token.id for token in self.model.tokenize(spelled)]
+            if "\0" not in spelled:
+                value = self._bytes([token.id for token in self.model.tokenize(spelled)])
             else:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            value = np.array(ids, self.id_type).tobytes()
+                value = self._known(piece)
+        if value is None:
+            value = self._bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         self[piece] = value
         return value
 
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array("H" if self.id_type == "<u2" else "I", ids).tobytes()
+
     def _known(self, piece: str) -> bytes | None:
         """Ids by way of the lower-case form, or of a word and the punctuation after it."""
         lower = piece.lower() if self.folds and piece.isascii() else piece
@@ -109,8 +121,43 @@ class _Encoder(dict):
             return word[-1].isalpha()
         return self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha()
 
+    def _halves(self, pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each piece in two parts with ids of their own: a word, and the punctuation after it or nothing.
+
+        ASCII words come in lower case if the tokenizer folds them.
+        """
+        lower = pc.if_else(pc.string_is_ascii(pieces), pc.ascii_lower(pieces), pieces) if self.folds else pieces
+        apart = pc.match_substring_regex(lower, self.ending)
+        for token in self.special:
+            found = pc.match_substring(lower, token)
+            lower, apart = pc.if_else(found, pieces, lower), pc.and_not(apart, found)
+        words = pc.if_else(apart, pc.ascii_rtrim(lower, string.punctuation), lower)
+        return words, pc.if_else(apart, pc.replace_substring_regex(lower, f"^.*[^{_PUNCTUATION}]", ""), "")
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and where each text's ids end.
+
+        A word is looked up once, however often the texts have it.
+        """
+        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        coded = pieces.flatten().dictionary_encode()
+        halves = pa.concat_arrays(self._halves(coded.dictionary)).dictionary_encode()
+        found = [self[word] for word in halves.dictionary.to_numpy(zero_copy_only=False)]
+        ids = np.frombuffer(b"".join(found), self.id_type)
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // ids.itemsize)
+        ids, ends = _take(ids, ends, halves.indices.to_numpy().reshape(2, -1).T.reshape(-1))
+        ids, ends = _take(ids, ends[1::2], coded.indices.to_numpy())
+        return ids, ends[np.cumsum(pc.list_value_length(pieces).to_numpy()) - 1]
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
+
+
+def _take(ids: np.ndarray, ends: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``ids`` one after the other, and their ends; run ``i`` stops before ``ends[i]``."""
+    sizes = np.diff(ends, prepend=0)[runs]
+    after = np.cumsum(sizes)
+    return ids[np.repeat(ends[runs] - after, sizes) + np.arange(after[-1])], after
 
 
 @lru_cache(maxsize=1)
@@ -128,12 +175,16 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", t
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
-        end = np.array([end_id], encoder.id_type).tobytes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                keys, texts = batch.slice(start, 1000).columns
-                ids = pa.array([encoder.encode(t.as_py()) + end for t in texts], pa.binary())
-                yield pa.RecordBatch.from_arrays([keys, ids], names=["id", "ids"])
+            rows = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, rows):
+                keys, texts = batch.slice(start, rows).columns
+                ids, ends = encoder.encode_all(texts)
+                ids = np.insert(ids, ends, end_id)
+                offsets = np.append(0, ends + np.arange(1, len(ends) + 1)) * ids.itemsize
+                buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(ids)]
+                yield pa.RecordBatch.from_arrays([keys, pa.Array.from_buffers(pa.binary(), len(ends), buffers)],
+                                                 names=["id", "ids"])
 
     return docs.select(F.col(id).cast("long").alias("id"), F.col(text)).mapInArrow(encode, "id long, ids binary")
 

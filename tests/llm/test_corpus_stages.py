@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamlens.llm import decontaminate, mixing, neardup, quality, tokenfile
@@ -250,6 +251,21 @@ def test_words_of_letters_are_encoded_without_being_split():
     assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_forms_of_a_word_are_looked_up_once():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), tokenfile._Encoder(path)
+    texts = ["Lantern, lantern!\nLANTERN", None, "", "lantern?! lantern"]
+    odd = [*ODD_TEXTS, "<|endoftext|>, X<|endoftext|>. <|ENDOFTEXT|>!", "it's. 'S a.b, \t.c\r. d\0. 5.", " ".join(f"{chr(c)}.' A{chr(c)}?" for c in range(0x21, 0x250))]
+    for given in (texts, odd):
+        if given is odd:
+            assert set(encoder) == {"lantern", ",", "!", "?!", ""}
+        ids, ends = encoder.encode_all(pa.array(given, pa.string()))
+        found = [part.tolist() for part in np.split(ids, ends)[:-1]]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in given]
+
+
 def test_token_table_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
